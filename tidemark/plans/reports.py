@@ -36,13 +36,20 @@ def kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     log, _ = _decisions(spark, tables_dir, as_of)
     buys = log.filter(F.col("action_taken") == "BUY")
     closed = F.col("exit_price").isNotNull()
-    stats = closed_buys(buys).agg(*trade_stats())
-    counts = buys.agg(F.sum(F.when(closed, 1).otherwise(0)).cast("bigint").alias("closed_trades"),
-                      F.sum(F.when(closed, 0).otherwise(1)).cast("bigint").alias("open_trades"))
-    return counts.crossJoin(stats).select(
-        F.coalesce("closed_trades", F.lit(0)).cast("bigint").alias("closed_trades"),
-        F.coalesce("open_trades", F.lit(0)).cast("bigint").alias("open_trades"),
-        "win_rate", "profit_factor", "avg_pnl_pct", "total_pnl")
+
+    def over_closed(c):
+        return F.when(closed, c)
+
+    gains = F.sum(over_closed(F.when(F.col("pnl") > 0, F.col("pnl")).otherwise(F.lit(0.0))))
+    losses = F.abs(F.sum(over_closed(F.when(F.col("pnl") < 0, F.col("pnl")).otherwise(F.lit(0.0)))))
+    return buys.agg(
+        F.count(over_closed(F.lit(1))).alias("closed_trades"),
+        F.count(F.when(~closed, F.lit(1))).alias("open_trades"),
+        F.round(100 * F.avg(over_closed(F.when(F.col("pnl") > 0, 1.0).otherwise(0.0))), 1)
+        .alias("win_rate"),
+        F.round(F.when(losses != 0, gains / losses), 2).alias("profit_factor"),
+        F.round(100 * F.avg(over_closed(F.col("pnl_pct"))), 2).alias("avg_pnl_pct"),
+        F.round(F.sum(over_closed(F.col("pnl"))), 2).alias("total_pnl"))
 
 
 KPIS_SQL = """
