@@ -103,22 +103,31 @@ def mid_at(events: DataFrame, quotes: DataFrame, key: str, time_col: str) -> Dat
 
 
 def positions_at(positions: DataFrame, at: str) -> DataFrame:
-    """Rows of the newest snapshot taken at or before ``at``, one per symbol, numbers parsed
-    (unreadable -> 0)."""
+    """The newest end-of-day snapshot known at ``at``: one row per symbol, numbers parsed
+    (unreadable -> 0).
+
+    A session's snapshot rows carry per-symbol times seconds apart, so the
+    snapshot is every row of the latest snapshot day (rows taken after
+    ``at`` excluded), each symbol at its newest row.
+    """
     t = F.lit(at).cast("timestamp")
-    known = positions.filter(F.col("snapshot_at") <= t)
-    latest = known.agg(F.max("snapshot_at").alias("snapshot_at"))
-    snap = known.join(latest, "snapshot_at")
+    known = positions.filter(F.col("snapshot_at") <= t).withColumn("__day", F.to_date("snapshot_at"))
+    latest = known.agg(F.max("__day").alias("__day"))
+    snap = known.join(latest, "__day")
 
     def num(c: str) -> Column:
         return F.coalesce(to_double(F.col(c)), F.lit(0.0))
 
-    return (snap.select("snapshot_at", F.col("symbol").alias("ticker"), num("qty").alias("qty"),
-                        num("avg_entry_price").alias("avg_entry_price"),
-                        num("current_price").alias("current_price"),
-                        num("unrealized_pl").alias("unrealized_pl"),
-                        num("market_value").alias("market_value"))
-            .dropDuplicates(["ticker"]))
+    rows = snap.select("snapshot_at", F.col("symbol").alias("ticker"), num("qty").alias("qty"),
+                       num("avg_entry_price").alias("avg_entry_price"),
+                       num("current_price").alias("current_price"),
+                       num("unrealized_pl").alias("unrealized_pl"),
+                       num("market_value").alias("market_value"))
+    newest = rows.groupBy("ticker").agg(F.max(F.struct(*[c for c in rows.columns if c != "ticker"]))
+                                        .alias("r"))
+    return newest.select(F.col("r.snapshot_at").alias("snapshot_at"), "ticker",
+                         *[F.col(f"r.{c}").alias(c) for c in rows.columns
+                           if c not in ("ticker", "snapshot_at")])
 
 
 def position_state(positions: DataFrame, orders: DataFrame, at: str) -> DataFrame:

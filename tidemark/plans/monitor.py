@@ -17,7 +17,7 @@ from tidemark.operators.broker import (filled_orders, mid_quotes as quote_mids,
 from tidemark.operators.sentiment import alarming, keyword_sentiment
 from tidemark.operators.verdicts import parse_exit_verdicts as exit_verdict_rows
 from tidemark.plans.common import Tables, end_of_day, resolve_as_of, resolve_at
-from tidemark.plans.nightly import build_news
+from tidemark.plans.nightly import build_news, build_price_bars
 
 
 def normalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,3 +190,55 @@ def exit_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     candidates = awaiting_exit(tables.decision_log, _held_symbols(tables, as_of))
     return reconcile(candidates, tables.broker_orders)
 
+
+
+def sector_exposure(spark: SparkSession, tables_dir: str, at=None, limit: float = 0.25) -> DataFrame:
+    """Share of open position value per sector at ``at``, flagged above ``limit``."""
+    tables = Tables(spark, tables_dir)
+    at = resolve_at(tables.broker_positions, "snapshot_at", at)
+    held = positions_at(tables.broker_positions, at)
+    sectors = (tables.company_directory.filter(F.col("ticker").isNotNull())
+               .groupBy(F.upper(F.trim("ticker")).alias("ticker"))
+               .agg(F.max(F.struct("entry_no", "sector")).alias("s"))
+               .select("ticker", F.col("s.sector").alias("sector")))
+    by_sector = (held.join(sectors, "ticker", "left")
+                 .groupBy(F.coalesce("sector", F.lit("Unknown")).alias("sector"))
+                 .agg(F.sum("market_value").alias("value")))
+    total = F.sum("value").over(Window.partitionBy())
+    return (by_sector.withColumn("share", F.when(total != 0, F.col("value") / total))
+            .withColumn("over_limit", F.coalesce(F.col("share") > limit, F.lit(False))))
+
+
+def correlated_exposure(spark: SparkSession, tables_dir: str, at=None, sessions: int = 60,
+                        threshold: float = 0.7, min_days: int = 20,
+                        limit: float = 0.30) -> DataFrame:
+    """Pairs of held tickers whose daily returns over the last ``sessions`` sessions correlate
+    above ``threshold``, with their combined share of position value.
+
+    Only held tickers' returns enter the pairing join (a portfolio's
+    positions, not the market), joined on the session date.
+    """
+    tables = Tables(spark, tables_dir)
+    at = resolve_at(tables.broker_positions, "snapshot_at", at)
+    held = positions_at(tables.broker_positions, at).select("ticker", "market_value")
+    t = F.lit(at).cast("timestamp")
+    bars = build_price_bars(tables.bar_landing).filter(F.col("date").cast("timestamp") < t) \
+        .join(held.select("ticker"), "ticker", "left_semi")
+    w = Window.partitionBy("ticker").orderBy("date")
+    rets = bars.withColumn("r", F.col("close") / F.lag("close").over(w) - 1)
+    recent = (tables.bar_landing.select("date").filter(F.col("date").cast("timestamp") < t)
+              .distinct().orderBy(F.col("date").desc()).limit(sessions))
+    rets = rets.join(recent, "date", "left_semi").filter(F.col("r").isNotNull())
+    a = rets.select("date", F.col("ticker").alias("ticker_a"), F.col("r").alias("ra"))
+    b = rets.select("date", F.col("ticker").alias("ticker_b"), F.col("r").alias("rb"))
+    pairs = (a.join(b, "date").filter(F.col("ticker_a") < F.col("ticker_b"))
+             .groupBy("ticker_a", "ticker_b")
+             .agg(F.corr("ra", "rb").alias("corr"), F.count(F.lit(1)).alias("days"))
+             .filter((F.col("days") >= min_days) & (F.col("corr") > threshold)))
+    held = held.withColumn("total", F.sum("market_value").over(Window.partitionBy()))
+    va = held.select(F.col("ticker").alias("ticker_a"), F.col("market_value").alias("va"), "total")
+    vb = held.select(F.col("ticker").alias("ticker_b"), F.col("market_value").alias("vb"))
+    share = (F.col("va") + F.col("vb")) / F.col("total")
+    return (pairs.join(va, "ticker_a").join(vb, "ticker_b")
+            .select("ticker_a", "ticker_b", "corr", share.alias("combined_share"),
+                    (share > limit).alias("over_limit")))
