@@ -31,17 +31,21 @@ def joined_text(headline: Column, summary: Column) -> Column:
 
 
 def phrase_hits(text: Column, phrases: Sequence[str] = NEGATIVE_PHRASES) -> Column:
-    """Number of phrases occurring in ``text`` (each phrase counts once; overlaps count)."""
-    total = F.lit(0)
-    for phrase in phrases:
-        total = total + F.when(F.instr(text, phrase) > 0, 1).otherwise(0)
-    return total.cast("int")
+    """Number of phrases occurring in ``text`` (each phrase counts once; overlaps count).
+
+    ``text`` is bound once as a lambda variable, so it is built once per row
+    however many phrases are tested.
+    """
+    listed = F.array(*[F.lit(p) for p in phrases])
+    per_text = F.transform(F.array(text),
+                           lambda t: F.size(F.filter(listed, lambda p: F.instr(t, p) > 0)))
+    return per_text[0].cast("int")
 
 
 def keyword_score(hits: Column) -> Column:
-    none, one, many = KEYWORD_SCORES
-    return (F.when(hits <= 0, F.lit(none)).when(hits == 1, F.lit(one))
-            .otherwise(F.lit(many)).cast("double"))
+    """0.0, -0.4 or -0.75 for 0, 1 or more hits (``hits`` referenced once)."""
+    scores = F.array(*[F.lit(v) for v in KEYWORD_SCORES])
+    return F.element_at(scores, F.least(F.greatest(hits, F.lit(0)), F.lit(2)) + 1).cast("double")
 
 
 def word_set(text: Column) -> Column:
