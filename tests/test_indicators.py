@@ -17,7 +17,7 @@ from tidemark.sources.landing import read_table
 from conftest import data_root
 
 
-def reference_indicators(rows):
+def row_by_row_indicators(rows):
     """Plain loops over one ticker's bars sorted by date: the stated definitions."""
     out = []
     up = down = ema_f = ema_s = 0.0
@@ -61,7 +61,7 @@ def test_indicators_match_definitions(spark):
     got = add_indicators(deduped).toPandas()
     for ticker, grp in got.groupby("ticker"):
         grp = grp.sort_values("date")
-        want = reference_indicators([(r.close, r.high, r.low, None if pd.isna(r.volume) else r.volume)
+        want = row_by_row_indicators([(r.close, r.high, r.low, None if pd.isna(r.volume) else r.volume)
                                      for r in grp.itertuples()])
         for (rsi, macd, atr, ratio), r in zip(want, grp.itertuples()):
             assert _close(r.rsi_14, rsi) and _close(r.macd, macd) and _close(r.atr_14, atr), ticker

@@ -57,7 +57,7 @@ def test_pre_trade_rules(spark):
     assert full["zero"].reason == "qty is zero"
 
 
-def _sequential_reference(rows, held, pv, p=RiskParams()):
+def _sequential_row_by_row(rows, held, pv, p=RiskParams()):
     """Row-by-row statement of the sequential rule (the definition the operator must meet)."""
     count, taken, out = len(held), set(held), {}
     for rid, ticker, at, qty, price in sorted(rows, key=lambda r: (r[2], r[0])):
@@ -87,7 +87,7 @@ def test_sequential_matches_row_by_row(spark):
                          base + dt.timedelta(minutes=rng.randrange(30)),
                          rng.choice([0, 5, 10, 20, 400]), rng.choice([50.0, 100.0, 150.0])))
         held = [f"T{i}" for i in rng.sample(range(12), trial * 3)]
-        want = _sequential_reference(rows, held, 100000.0)
+        want = _sequential_row_by_row(rows, held, 100000.0)
         got = sequential_pre_trade(_sized(spark, rows),
                                    spark.createDataFrame([(h,) for h in held], "ticker STRING"),
                                    F.lit(100000.0))

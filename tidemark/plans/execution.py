@@ -98,6 +98,29 @@ def loss_halt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return halt_rows(Tables(spark, tables_dir).account_equity)
 
 
+LOSS_HALT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM account_equity WHERE portfolio_value IS NOT NULL),
+p AS (SELECT *, max(portfolio_value) OVER (PARTITION BY account_id ORDER BY snapshot_at
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM s),
+r AS (SELECT account_id, snapshot_at,
+             CASE WHEN last_equity <> 0 THEN (portfolio_value - last_equity) / last_equity ELSE 0.0 END AS daily,
+             CASE WHEN peak <> 0 THEN (portfolio_value - peak) / peak ELSE 0.0 END AS drawdown FROM p)
+SELECT account_id, snapshot_at, daily, drawdown,
+       daily <= -0.02 OR drawdown <= -0.10 AS halted,
+       CASE WHEN daily <= -0.02 THEN 'daily loss' WHEN drawdown <= -0.10 THEN 'drawdown' END AS reason
+FROM r
+"""
+
+MARKET_CLOSED_SKIP_SQL = """
+WITH d AS (SELECT max(CAST(decided_at AS DATE)) AS as_of FROM decision_log),
+closed AS (SELECT coalesce((SELECT bool_or(is_open) FROM market_calendar, d WHERE cal_date = d.as_of), false) = false AS c)
+SELECT id,
+       CASE WHEN c AND action_taken = 'PENDING' AND CAST(decided_at AS DATE) = as_of THEN 'SKIP' ELSE action_taken END AS action_taken,
+       CASE WHEN c AND action_taken = 'PENDING' AND CAST(decided_at AS DATE) = as_of THEN 'market closed' ELSE skip_reason END AS skip_reason
+FROM decision_log, d, closed
+"""
+
+
 def closed_market(calendar: DataFrame, as_of: dt.date) -> bool:
     """Whether the exchange is closed on ``as_of`` (not listed counts as closed)."""
     row = calendar.filter(F.col("cal_date") == day(as_of)).agg(F.max("is_open")).first()

@@ -36,6 +36,29 @@ def mid_quotes(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     return quote_mids(quotes, resolve_at(quotes, "quoted_at", at))
 
 
+MID_QUOTES_SQL = """
+WITH cutoff AS (SELECT max(quoted_at) AS t FROM quote_ticks),
+k AS (SELECT q.* FROM quote_ticks q, cutoff WHERE quoted_at <= t AND received_at <= t),
+b AS (SELECT symbol, arg_max(struct_pack(quoted_at, received_at, ask_price, bid_price),
+                              struct_pack(quoted_at, received_at, ask_price, bid_price)) AS q
+      FROM k GROUP BY 1)
+SELECT symbol, q.quoted_at AS quoted_at,
+       CASE WHEN coalesce(q.ask_price, 0) <> 0 AND coalesce(q.bid_price, 0) <> 0 THEN (q.ask_price + q.bid_price) / 2
+            WHEN coalesce(q.ask_price, 0) <> 0 THEN q.ask_price
+            WHEN coalesce(q.bid_price, 0) <> 0 THEN q.bid_price ELSE 0.0 END AS mid
+FROM b
+"""
+
+CLOSED_DECISIONS_SQL = """
+WITH d AS (SELECT max(CAST(decided_at AS DATE)) AS as_of FROM decision_log),
+k AS (SELECT p.* FROM broker_positions p, d WHERE snapshot_at <= CAST(as_of AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND),
+held AS (SELECT DISTINCT symbol FROM k WHERE CAST(snapshot_at AS DATE) = (SELECT max(CAST(snapshot_at AS DATE)) FROM k))
+SELECT id, ticker, decided_at, entry_price FROM decision_log
+WHERE action_taken = 'BUY' AND exit_price IS NULL AND entry_price IS NOT NULL
+  AND ticker NOT IN (SELECT symbol FROM held)
+"""
+
+
 def _state(tables: Tables, at) -> tuple[DataFrame, str]:
     at = resolve_at(tables.broker_positions, "snapshot_at", at)
     return state_rows(tables.broker_positions, tables.broker_orders, at), at
