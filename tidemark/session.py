@@ -8,6 +8,8 @@ arguments.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Session settings every job assumes: UTC wall clock (landed timestamps carry
@@ -34,14 +36,18 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
 
-    Raises when the session has none: a machine-local fallback would break
-    as soon as an executor is lost.
+    On a cluster an unset folder is an error: a machine-local fallback would
+    break as soon as an executor is lost.  A local-mode session (one
+    machine, e.g. a notebook or a test) gets a fresh temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and spark.sparkContext.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+            spark.conf.set("spark.checkpoint.dir", path)
         if path:
             spark.sparkContext.setCheckpointDir(path)
     if not path:
