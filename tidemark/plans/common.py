@@ -38,8 +38,8 @@ def resolve_as_of(df: DataFrame, col: str, as_of=None) -> dt.date:
     """
     if as_of is not None:
         return to_date(as_of)
-    latest = df.agg(F.max(F.to_date(F.col(col)))).first()[0]
-    return latest if latest is not None else dt.date.today()
+    latest = df.agg(F.date_format(F.max(F.col(col)), "yyyy-MM-dd").alias("d")).first()[0]
+    return to_date(latest) if latest is not None else dt.date.today()
 
 
 def resolve_at(df: DataFrame, col: str, at=None) -> str:
