@@ -222,10 +222,10 @@ def _fmt(value: Column, pattern: str) -> Column:
     return F.coalesce(F.format_string(pattern, value), F.lit("N/A"))
 
 
-def review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One review text per PENDING decision: signal, technicals at the decision date,
-    up to ten news lines of the previous 48 hours and the latest fundamentals."""
-    tables = Tables(spark, tables_dir)
+def pending_context(tables: Tables) -> DataFrame:
+    """Per PENDING decision: technicals of the ticker's latest warm bar on or before the
+    decision day, its latest fundamentals known then, and up to ten news lines of the
+    48 hours before the decision (as one text block, newest first)."""
     pending = tables.decision_log.filter(F.col("action_taken") == "PENDING") \
         .select("id", "decided_at", "ticker", "tier", "quant_action", "quant_confidence",
                 "quant_reason")
@@ -240,10 +240,24 @@ def review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     line = F.concat(F.lit("  ["), F.coalesce(F.format_string("%+.2f", F.col("sentiment_score")),
                                              F.lit("unscored")),
                     F.lit("] "), F.coalesce(F.col("headline"), F.lit("")))
+    # at most ten lines per decision (rank <= 10), so the list is bounded
     lines = (news.groupBy(F.col("event_id").alias("id"))
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", line.alias("l")))),
+             .agg(F.count(F.lit(1)).alias("news_count"),
+                  F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", line.alias("l")))),
                                            lambda x: x["l"]), "\n").alias("news_block")))
-    ctx = with_fund.join(lines, "id", "left")
+    return with_fund.join(lines, "id", "left") \
+        .withColumn("news_count", F.coalesce("news_count", F.lit(0)).cast("bigint"))
+
+
+def decision_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review inputs of every PENDING decision, as columns."""
+    return pending_context(Tables(spark, tables_dir))
+
+
+def review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One review text per PENDING decision: signal, technicals at the decision date,
+    up to ten news lines of the previous 48 hours and the latest fundamentals."""
+    ctx = pending_context(Tables(spark, tables_dir))
     text = F.concat_ws(
         "\n",
         F.concat(F.lit("TICKER: "), F.col("ticker")),

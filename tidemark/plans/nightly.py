@@ -70,10 +70,6 @@ def fundamentals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_fundamentals(Tables(spark, tables_dir).fundamentals_landing)
 
 
-def features_for(price_bars: DataFrame, as_of) -> DataFrame:
-    return latest_features(price_bars, as_of)
-
-
 def feature_store_update(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Latest warm feature row per ticker on ``as_of`` (the upsert source rows)."""
     tables = Tables(spark, tables_dir)
@@ -120,3 +116,42 @@ def screen_tier3(spark: SparkSession, tables_dir: str, as_of=None,
     tier2 = tier2_screen(features, as_of, params)
     return build_tier3(features, tier2, bars, tables.filing_feed, tables.company_directory,
                        as_of, params)
+
+
+def sector_spillover(spark: SparkSession, tables_dir: str, as_of=None, min_peers: int = 3,
+                     sector_move: float = 0.03, own_move: float = 0.01) -> DataFrame:
+    """Momentum spilling across a sector: tickers whose own 5-session move is still small
+    while the mean move of their sector peers (the ticker itself excluded) is large.
+
+    Sectors come from the company directory (largest entry per ticker).  Per
+    sector sums and counts come from one grouped aggregate; each ticker's
+    peer mean is (sector sum - own) / (sector count - 1), so no ticker is
+    paired with another.
+    """
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables.bar_landing, "date", as_of)
+    features = latest_features(build_price_bars(tables.bar_landing), as_of) \
+        .filter(F.col("price_change_5d").isNotNull())
+    sectors = (tables.company_directory.filter(F.col("ticker").isNotNull())
+               .groupBy(F.upper(F.trim("ticker")).alias("ticker"))
+               .agg(F.max(F.struct("entry_no", "sector")).alias("s"))
+               .select("ticker", F.col("s.sector").alias("sector")))
+    rows = features.join(sectors, "ticker")
+    totals = rows.groupBy("sector").agg(F.sum("price_change_5d").alias("total"),
+                                        F.count(F.lit(1)).alias("members"))
+    peers = (rows.join(totals, "sector")
+             .filter(F.col("members") - 1 >= min_peers)
+             .withColumn("peer_move", (F.col("total") - F.col("price_change_5d"))
+                         / (F.col("members") - 1)))
+    hit = peers.filter((F.abs("peer_move") > sector_move)
+                       & (F.abs("price_change_5d") < own_move))
+    return hit.select(
+        "ticker", F.lit(as_of.isoformat()).cast("date").alias("screen_date"),
+        F.lit("tier3").alias("tier"),
+        F.concat(F.lit("Sector spillover: "), F.col("sector"), F.lit(" peers "),
+                 F.round(F.col("peer_move") * 100, 1).cast("string"), F.lit("% over 5d, own "),
+                 F.round(F.col("price_change_5d") * 100, 1).cast("string"), F.lit("%"))
+        .alias("trigger_reason"),
+        F.lit("SECTOR_SPILLOVER").alias("tier3_event"),
+        F.concat(F.col("sector"), F.lit(" ("), (F.col("members") - 1).cast("string"),
+                 F.lit(" peers)")).alias("tier3_event_detail"))
