@@ -45,11 +45,15 @@ def bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_price_bars(Tables(spark, tables_dir).bar_landing)
 
 
+def first_news(raw_news: DataFrame) -> DataFrame:
+    """First arrival per article id among rows with id and ticker."""
+    kept = quality.expect(raw_news, quality.NEWS_RULES)
+    return quality.dedup(kept, ["id"], "landed_at", keep="first")
+
+
 def build_news(raw_news: DataFrame, scorer=None) -> DataFrame:
     """First arrival per article id among rows with id and ticker, with sentiment attached."""
-    kept = quality.expect(raw_news, quality.NEWS_RULES)
-    first = quality.dedup(kept, ["id"], "landed_at", keep="first")
-    return add_sentiment(first, scorer).select(*NEWS_COLUMNS)
+    return add_sentiment(first_news(raw_news), scorer).select(*NEWS_COLUMNS)
 
 
 def news_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
