@@ -51,7 +51,7 @@ def _words(df: DataFrame) -> DataFrame:
 
 
 def train_sentiment_model(labeled: DataFrame, features: int = 1 << 18,
-                          reg: float = 0.02, iterations: int = 60) -> PipelineModel:
+                          reg: float = 0.02, iterations: int = 30) -> PipelineModel:
     """Fit hashed word counts -> IDF -> multinomial logistic regression on ``label``."""
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="__y", stringOrderType="alphabetAsc",
