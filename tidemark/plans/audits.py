@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.features import latest_features
 from tidemark.operators.trades import closed_buys, open_buys
 from tidemark.plans.common import Tables, day, resolve_as_of
-from tidemark.plans.nightly import build_news, build_price_bars
+from tidemark.plans.nightly import NEWS_INGEST_SQL, build_news, build_price_bars
 
 KNOWN_EXIT_REASONS = ("STOP_LOSS_HIT", "LLM_EXIT")
 
@@ -64,6 +64,15 @@ def news_freshness(spark: SparkSession, tables_dir: str, as_of=None, days: int =
                  .cast("bigint").alias("unscored")))
 
 
+NEWS_FRESHNESS_SQL = f"""
+WITH n AS ({NEWS_INGEST_SQL}),
+d AS (SELECT max(CAST(published_at AS DATE)) AS as_of FROM news_landing)
+SELECT CAST(published_at AS DATE) AS day, count(*) AS articles, count(DISTINCT ticker) AS tickers,
+       count(*) FILTER (WHERE sentiment_score IS NULL) AS unscored
+FROM n, d WHERE CAST(published_at AS DATE) BETWEEN as_of - 10 AND as_of GROUP BY 1
+"""
+
+
 def news_dupes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Article ids landed more than once."""
     return (Tables(spark, tables_dir).news_landing.filter(F.col("id").isNotNull())

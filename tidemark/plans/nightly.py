@@ -56,6 +56,39 @@ def build_news(raw_news: DataFrame, scorer=None) -> DataFrame:
     return add_sentiment(first_news(raw_news), scorer).select(*NEWS_COLUMNS)
 
 
+# First arrival per id (ties broken by the remaining columns, NULLs first), keyword
+# sentiment over headline + summary cut at 512 characters.
+NEWS_FIRST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at, ticker NULLS FIRST,
+           published_at NULLS FIRST, headline NULLS FIRST, summary NULLS FIRST,
+           full_text NULLS FIRST, source NULLS FIRST, raw_json NULLS FIRST) AS rn
+  FROM news_landing WHERE id IS NOT NULL AND ticker IS NOT NULL) WHERE rn = 1
+"""
+
+NEWS_INGEST_SQL = f"""
+WITH f AS ({NEWS_FIRST_SQL}),
+t AS (SELECT *, substring(concat_ws(' ', headline, summary), 1, 512) AS txt FROM f),
+h AS (SELECT *, lower(txt) AS x FROM t),
+k AS (SELECT *, CAST(
+        (contains(x, 'miss'))::INT + (contains(x, 'misses'))::INT + (contains(x, 'missed'))::INT
+      + (contains(x, 'disappoints'))::INT + (contains(x, 'disappointing'))::INT
+      + (contains(x, 'downgrade'))::INT + (contains(x, 'downgraded'))::INT
+      + (contains(x, 'cuts guidance'))::INT + (contains(x, 'lowered guidance'))::INT
+      + (contains(x, 'warning'))::INT + (contains(x, 'profit warning'))::INT + (contains(x, 'warns'))::INT
+      + (contains(x, 'revenue decline'))::INT + (contains(x, 'recall'))::INT
+      + (contains(x, 'investigation'))::INT + (contains(x, 'lawsuit'))::INT + (contains(x, 'layoffs'))::INT
+      + (contains(x, 'bankruptcy'))::INT + (contains(x, 'default'))::INT + (contains(x, 'fraud'))::INT
+      + (contains(x, 'scandal'))::INT + (contains(x, 'loss wider'))::INT + (contains(x, 'guidance cut'))::INT
+      AS INTEGER) AS hits FROM h)
+SELECT id, ticker, published_at, headline, summary, full_text, source, raw_json,
+       CAST(CASE WHEN length(trim(txt)) = 0 THEN NULL
+                 WHEN hits = 0 THEN 0.0 WHEN hits = 1 THEN -0.4 ELSE -0.75 END AS DOUBLE) AS sentiment_score,
+       CASE WHEN hits > 0 THEN 'negative' ELSE 'neutral' END AS sentiment_label
+FROM k
+"""
+
+
 def news_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ``news``: one row per article id, first arrival, with a signed sentiment score."""
     return build_news(Tables(spark, tables_dir).news_landing)
@@ -69,6 +102,24 @@ def build_fundamentals(raw: DataFrame) -> DataFrame:
         .select(*FUNDAMENTAL_COLUMNS)
 
 
+FUNDAMENTALS_INGEST_SQL = """
+WITH first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, period ORDER BY landed_at,
+             eps_actual NULLS FIRST, eps_estimate NULLS FIRST, revenue_actual NULLS FIRST,
+             revenue_estimate NULLS FIRST, guidance_high NULLS FIRST, guidance_low NULLS FIRST,
+             guidance_sentiment NULLS FIRST, analyst_target_price NULLS FIRST,
+             analyst_rating NULLS FIRST, updated_at NULLS FIRST) AS rn
+    FROM fundamentals_landing WHERE ticker IS NOT NULL AND period IS NOT NULL) WHERE rn = 1)
+SELECT ticker, period, eps_actual, eps_estimate, revenue_actual, revenue_estimate, guidance_high,
+       guidance_low, guidance_sentiment, analyst_target_price, analyst_rating,
+       coalesce(try_strptime(updated_at, '%Y-%m-%dT%H:%M:%SZ'),
+                try_strptime(updated_at, '%Y-%m-%d %H:%M:%S'),
+                try_strptime(updated_at, '%Y-%m-%d')) AS updated_at
+FROM first
+"""
+
+
 def fundamentals_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ``fundamentals``: first arrival per ticker and period."""
     return build_fundamentals(Tables(spark, tables_dir).fundamentals_landing)
@@ -95,6 +146,24 @@ def universe_from_bars(price_bars: DataFrame) -> DataFrame:
     return price_bars.select("ticker").distinct()
 
 
+CIK_TICKER_MAP_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at DESC,
+             open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+             close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+    FROM bar_landing) WHERE rn = 1),
+universe AS (SELECT DISTINCT ticker FROM latest
+             WHERE ticker IS NOT NULL AND coalesce(volume > 0, false) AND coalesce(close > 0, false)),
+entries AS (SELECT CASE WHEN length(CAST(cik_str AS VARCHAR)) >= 10 THEN CAST(cik_str AS VARCHAR)
+                        ELSE lpad(CAST(cik_str AS VARCHAR), 10, '0') END AS cik10,
+                   upper(trim(ticker)) AS ticker, entry_no
+            FROM company_directory WHERE ticker IS NOT NULL)
+SELECT cik10, arg_max(ticker, entry_no) AS ticker FROM entries
+WHERE ticker IN (SELECT ticker FROM universe) GROUP BY 1
+"""
+
+
 def cik_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company id (10 digits) -> followed ticker."""
     tables = Tables(spark, tables_dir)
