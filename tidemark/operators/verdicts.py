@@ -93,3 +93,11 @@ def agreement_gate(df: DataFrame, verdict_col: str = "verdict") -> DataFrame:
     return (df.withColumn("action", F.coalesce(action, F.lit("SKIP")))
             .withColumn("size_modifier", F.coalesce(modifier, F.lit(0.0)).cast("double"))
             .withColumn("skip_reason", F.when(F.col("action") == "SKIP", skip)))
+
+
+def gate_summary(gated: DataFrame) -> DataFrame:
+    """One row: decisions confirmed for execution (BUY or SELL) and decisions skipped."""
+    act = F.col("action")
+    return gated.agg(F.sum(F.when(act.isin("BUY", "SELL"), 1).otherwise(0)).cast("bigint")
+                     .alias("confirmed"),
+                     F.sum(F.when(act == "SKIP", 1).otherwise(0)).cast("bigint").alias("skipped"))

@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.features import latest_features
+from tidemark.operators.features import latest_features, momentum
 from tidemark.operators.trades import closed_buys, open_buys
 from tidemark.plans.common import Tables, day, resolve_as_of
+from tidemark.plans.morning import context_cache_build
 from tidemark.plans.nightly import NEWS_INGEST_SQL, build_news, build_price_bars
+from tidemark.plans.reports import candidates_per_night
 
 KNOWN_EXIT_REASONS = ("STOP_LOSS_HIT", "LLM_EXIT")
 
@@ -214,6 +216,60 @@ def feature_gap(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return on_day.join(feats, ["ticker", "date"], "left_anti")
 
 
+def _nightly_features(spark: SparkSession, tables_dir: str, as_of, days: int):
+    """Feature rows each night of the window would have written: per ticker and session,
+    the warm bar of that night with its 5-session momentum."""
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables.bar_landing, "date", as_of)
+    w = Window.partitionBy("ticker").orderBy("date")
+    warm = build_price_bars(tables.bar_landing).filter(
+        F.col("rsi_14").isNotNull() & (F.col("date") <= day(as_of)))
+    rows = warm.withColumn("price_change_5d", momentum(F.col("close"), F.lag("close", 5).over(w)))
+    return _window(rows, F.col("date"), as_of, days)
+
+
+def features_freshness(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+    """Per feature date of the last ``days`` days: rows, tickers, rows without momentum."""
+    rows = _nightly_features(spark, tables_dir, as_of, days)
+    return rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers"),
+        F.sum(F.when(F.col("price_change_5d").isNull(), 1).otherwise(0)).cast("bigint")
+        .alias("null_change"))
+
+
+def features_dupes(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+    """Feature (ticker, date) pairs written more than once (empty means pass)."""
+    rows = _nightly_features(spark, tables_dir, as_of, days)
+    return (rows.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") > 1))
+
+
+def candidates_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+    """Per screen night and tier over the last ``days`` days: candidate rows."""
+    return candidates_per_night(spark, tables_dir, as_of, days)
+
+
+def context_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rows and distinct tickers of the day's context table."""
+    ctx = context_cache_build(spark, tables_dir, as_of)
+    return ctx.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers"))
+
+
+def decisions_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+    """Per decision day of the last ``days`` days and action: rows and tickers."""
+    log, as_of = _log(spark, tables_dir, as_of)
+    d = F.to_date("decided_at")
+    return (_window(log, d, as_of, days).groupBy(d.alias("day"), "action_taken")
+            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers")))
+
+
+DECISIONS_DAILY_SQL = """
+WITH d AS (SELECT max(CAST(decided_at AS DATE)) AS as_of FROM decision_log)
+SELECT CAST(decided_at AS DATE) AS day, action_taken, count(*) AS rows, count(DISTINCT ticker) AS tickers
+FROM decision_log, d WHERE CAST(decided_at AS DATE) BETWEEN as_of - 10 AND as_of GROUP BY 1, 2
+"""
+
+
 # Checks of the audit, with whether an empty result means pass.
 AUDIT_CHECKS = (
     ("chk_bars_freshness", bars_freshness, False),

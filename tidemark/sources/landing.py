@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas
 
@@ -37,3 +38,17 @@ def stream_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
+
+
+def read_filings(spark: SparkSession, path: str) -> DataFrame:
+    """Current-event filings from Atom XML feed files: one row per ``entry`` with its
+    id, title, updated time, category term and link address."""
+    entries = (spark.read.format("xml").option("rowTag", "entry")
+               .option("attributePrefix", "_").load(path))
+    link = F.col("link._href") if "link" in entries.columns else F.lit(None).cast("string")
+    category = F.col("category._term") if "category" in entries.columns else F.lit(None).cast("string")
+    return entries.select(F.col("id").cast("string").alias("entry_id"),
+                          F.col("title").cast("string").alias("title"),
+                          link.alias("link"),
+                          F.col("updated").cast("string").alias("updated"),
+                          category.alias("category"))
