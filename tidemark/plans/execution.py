@@ -20,6 +20,7 @@ from tidemark.operators.risk import (RiskParams, loss_halt as halt_rows, positio
 from tidemark.operators.verdicts import agreement_gate as gate, parse_entry_verdicts
 from tidemark.plans.common import Tables, day, resolve_as_of, resolve_at
 from tidemark.plans.nightly import build_fundamentals, build_news, build_price_bars
+from tidemark.session import checkpoint_dir
 
 PROMPT_VERSION = "v1"
 DECISION_COLUMNS = [
@@ -89,7 +90,9 @@ def sequential_checks(spark: SparkSession, tables_dir: str, portfolio_value: flo
     """Risk verdict per sized decision, approvals counting toward later decisions."""
     tables = Tables(spark, tables_dir)
     held, _ = _run_snapshot(tables, at)
-    sized = sized_decisions(tables, tables.decision_log, portfolio_value)
+    checkpoint_dir(spark)
+    # read twice (bounded top-K of approvals, then every row): materialise once
+    sized = sized_decisions(tables, tables.decision_log, portfolio_value).checkpoint()
     return sequential_pre_trade(sized, held, F.lit(portfolio_value)).select("id", "allowed", "reason")
 
 
