@@ -86,3 +86,17 @@ def test_near_duplicates_group_copies(spark):
     df = spark.createDataFrame(rows, "id STRING, summary STRING")
     got = {r.id: r.group_id for r in near_duplicate_groups(df, "id", word_set(F.col("summary"))).collect()}
     assert got == {"a1": "a1", "a2": "a1", "a3": "a1"}
+
+
+def test_near_duplicate_groups_against_all_pairs(spark):
+    news = build_news(read_table(spark, os.path.join(data_root(), "sf0.001"), "news_landing"))
+    words = word_set(F.col("summary"))
+    docs = {r.id: set(r.w) for r in news.select("id", words.alias("w")).collect()}
+    group = {r.id: r.group_id for r in near_duplicate_groups(news, "id", words).collect()}
+    for a, b in itertools.combinations(sorted(docs), 2):
+        wa, wb = docs[a], docs[b]
+        if wa and wb and _jaccard(wa, wb) >= 0.9:
+            assert a in group and group.get(a) == group.get(b), (a, b)
+    for gid in set(group.values()):
+        members = [i for i, g in group.items() if g == gid]
+        assert gid == min(members)
