@@ -104,3 +104,15 @@ def test_latest_features_momentum(spark):
     assert a.date == base + dt.timedelta(days=10)
     assert abs(a.price_change_5d - (20.0 - 15.0) / 15.0) < 1e-12
     assert got["BBB"].price_change_5d is None
+
+
+def test_input_order_does_not_change_the_result(spark):
+    bars = read_table(spark, os.path.join(data_root(), "odd"), "bar_landing")
+    a = build_price_bars(bars)
+    b = build_price_bars(bars.orderBy(F.rand(7)).repartition(5))
+
+    def rows(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) and not math.isnan(v) else v
+                             for v in r) for r in df.collect()), key=str)
+
+    assert rows(a) == rows(b)
