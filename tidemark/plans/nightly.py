@@ -29,13 +29,15 @@ FUNDAMENTAL_COLUMNS = ["ticker", "period", "eps_actual", "eps_estimate", "revenu
 def build_price_bars(raw_bars: DataFrame, params: IndicatorParams = IndicatorParams()) -> DataFrame:
     """Dedup landed bars (latest landing wins), add indicators, then drop invalid bars.
 
-    One shuffle: bars are hash-partitioned by ticker once; the (ticker, date)
-    dedup, the per-ticker indicator pass and every later per-ticker window
-    reuse that partitioning.  Indicators see the deduplicated series before
-    validation, so a bad bar still counts as its neighbours' previous bar.
+    The (ticker, date) dedup is a grouped aggregate with map-side partial
+    aggregation, hashed on (ticker, date): a ticker whose copies make up a
+    large share of the landing is spread over many tasks and collapsed
+    before anything is keyed by ticker alone.  Only then are the bars
+    shuffled by ticker for the indicator pass, at most one row per session.
+    Indicators see the deduplicated series before validation, so a bad bar
+    still counts as its neighbours' previous bar.
     """
-    deduped = quality.dedup(raw_bars.repartition("ticker"), ["ticker", "date"], "landed_at",
-                            keep="latest")
+    deduped = quality.dedup(raw_bars, ["ticker", "date"], "landed_at", keep="latest")
     with_ind = add_indicators(deduped, params)
     return quality.expect(with_ind, quality.BAR_RULES)
 
