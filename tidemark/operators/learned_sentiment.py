@@ -30,20 +30,25 @@ def reaction_labels(news: DataFrame, price_bars: DataFrame, neutral_band: float
 
     p0 = close of the last bar on or before the publication day, p1 = close
     of the first bar after it (an as-of lookup on a reversed day axis).
+    The lookups run on distinct (ticker, day) pairs, bounded by the calendar
+    per ticker, and are joined back to the articles on (ticker, day), so a
+    ticker with a large share of the news never fills one window partition.
     Articles without both prices get no label.
     """
     bars = price_bars.select("ticker", F.unix_date("date").alias("d"), "close")
-    day = F.unix_date(F.to_date("published_at"))
-    art = news.withColumn("__d", day)
-    before = asof_latest(art, bars.withColumnRenamed("close", "p0"), ["ticker"], F.col("__d"),
+    art = news.withColumn("__d", F.unix_date(F.to_date("published_at")))
+    days = art.select("ticker", "__d").distinct()
+    before = asof_latest(days, bars.withColumnRenamed("close", "p0"), ["ticker"], F.col("__d"),
                          F.col("d"), ["p0"])
     after = asof_latest(before, bars.withColumnRenamed("close", "p1"), ["ticker"], -F.col("__d"),
                         -F.col("d"), ["p1"], strict=True)
     r = F.col("p1") / F.col("p0") - 1
     label = (F.when(r > neutral_band, F.lit("positive"))
              .when(r < -neutral_band, F.lit("negative")).otherwise(F.lit("neutral")))
-    return (after.filter(F.col("p0").isNotNull() & F.col("p1").isNotNull() & (F.col("p0") > 0))
-            .withColumn("label", label).drop("__d", "p0", "p1"))
+    labelled_days = (after.filter(F.col("p0").isNotNull() & F.col("p1").isNotNull()
+                                  & (F.col("p0") > 0))
+                     .select("ticker", "__d", label.alias("label")))
+    return art.join(labelled_days, ["ticker", "__d"]).drop("__d")
 
 
 def _words(df: DataFrame) -> DataFrame:
