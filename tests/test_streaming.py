@@ -105,3 +105,38 @@ def test_incremental_indicators_equal_batch_recompute(spark):
         assert s.date == w.date
         for c in ("rsi_14", "macd", "atr_14", "vol_ratio_20d"):
             assert abs(getattr(s, c) - getattr(w, c)) < 1e-9, (t, c)
+
+
+def test_sentiment_windows_match_batch_for_closed_windows(spark):
+    from collections import defaultdict
+
+    from tidemark.schemas import NEWS_LANDING
+    from tidemark.streaming.windows import sentiment_windows
+
+    # articles made up for the test, landing in publication order
+    base = dt.datetime(2024, 2, 1, 0, 0)
+    rows = []
+    for i in range(30):
+        t = base + dt.timedelta(hours=5 * i, minutes=7)
+        text = "profit warning and lawsuit" if i % 3 == 0 else ("warning" if i % 3 == 1 else "steady")
+        rows.append((f"n{i}", "AAA", t, text, "", None, "src", "{}", t + dt.timedelta(minutes=30)))
+    rows.append(("n0", "AAA", base + dt.timedelta(minutes=7), "profit warning and lawsuit", "", None,
+                 "src", "{}", base + dt.timedelta(hours=2)))                       # repeat of n0
+    ordered = sorted(rows, key=lambda r: r[-1])
+    batches = [ordered[j:j + 8] for j in range(0, len(ordered), 8)]
+    root, files = _landing_dir(spark, batches, NEWS_LANDING)
+    got = {(r.ticker, r.window_start): (r.articles, round(r.avg_score, 9)) for r in sentiment_windows(
+        spark, files, os.path.join(root, "out"), os.path.join(root, "ckpt"), files_per_batch=1).collect()}
+    score = {0: -0.75, 1: -0.4, 2: 0.0}
+    last = max(r[2] for r in rows)
+    closed_before = last - dt.timedelta(hours=6)
+    want = defaultdict(list)
+    for i in range(30):
+        t = base + dt.timedelta(hours=5 * i, minutes=7)
+        first = t.replace(minute=0) - dt.timedelta(hours=47)
+        for h in range(48):
+            start = first + dt.timedelta(hours=h)
+            if start + dt.timedelta(hours=48) <= closed_before:
+                want[("AAA", start)].append(score[i % 3])
+    want = {k: (len(v), round(sum(v) / len(v), 9)) for k, v in want.items()}
+    assert got == want
