@@ -140,3 +140,22 @@ def test_sentiment_windows_match_batch_for_closed_windows(spark):
                 want[("AAA", start)].append(score[i % 3])
     want = {k: (len(v), round(sum(v) / len(v), 9)) for k, v in want.items()}
     assert got == want
+
+
+def test_latest_submitted_stop_wins_when_stops_overlap(spark):
+    day = dt.datetime(2024, 3, 1)
+    positions = spark.createDataFrame(
+        [(day + dt.timedelta(hours=21), "AAA", "10", "100", "99", "-10", "990", "long")], BROKER_POSITIONS)
+    # order records made up for the test
+    orders = spark.createDataFrame(
+        [("s1", "c1", "AAA", "sell", "stop", "stop", "10", "0", None, "95.0", "new", "gtc",
+          "2024-03-01T15:00:00Z", None, day + dt.timedelta(hours=16)),
+         ("s2", "c2", "AAA", "sell", "stop", "stop", "10", "0", None, "97.0", "accepted", "gtc",
+          "2024-03-01T17:00:00Z", None, day + dt.timedelta(hours=18))], BROKER_ORDERS)
+    q = day + dt.timedelta(days=1, hours=14)
+    batches = [[("AAA", q, 96.0, 96.0, 1, 1, q), ("AAA", q + dt.timedelta(minutes=1), 94.0, 94.0, 1, 1,
+                                                   q + dt.timedelta(minutes=1))]]
+    root, files = _landing_dir(spark, batches, QUOTE_TICKS)
+    got = stop_alerts(spark, files, positions, orders, os.path.join(root, "alerts"),
+                      os.path.join(root, "ckpt"), files_per_batch=1).collect()
+    assert [(r.ticker, r.stop_price, r.mid) for r in got] == [("AAA", 97.0, 96.0)]
