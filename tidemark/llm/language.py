@@ -12,12 +12,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import mix, slices
+from tidemark.llm.words import slices
 from tidemark.session import checkpoint_dir
 
 # ISO 639-1 codes by language family; a code that is not listed forms a family of its own.
@@ -26,9 +24,10 @@ FAMILIES = {
     "romance": ["ca", "es", "fr", "gl", "it", "oc", "pt", "ro"],
     "slavic": ["be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
-FEATURES = 4096
-ROWS_PER_LANGUAGE = 1500  # about so many texts of each language are learned from
+FEATURE_BITS = 11
+ROWS_PER_LANGUAGE = 600  # about so many texts of each language are learned from
 UNKNOWN = "und"
+_FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 _is_letter = np.zeros(0, bool)
 
@@ -50,13 +49,28 @@ def gram_frequencies(text: str) -> np.ndarray:
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     code, letter = np.where(letter, code, 32)[keep].astype(np.uint64), letter[keep]
-    padded = np.concatenate([np.full(2, 32, np.uint64), code])
-    two = code << np.uint64(21) | padded[1:-1]
-    grams = np.concatenate([mix(code[letter]), mix(two + np.uint64(1 << 50)), mix(two ^ (padded[:-2] << np.uint64(42)))])
-    counts = np.bincount((grams & np.uint64(FEATURES - 1)).astype(np.int64), minlength=FEATURES)
+    # multiply and keep the top bits: one, two and three letters in a row get hashes of their own
+    first, second, third = (np.concatenate([np.full(k, 32, np.uint64), code])[:len(code)] * m for k, m in enumerate(_FACTORS))
+    grams = np.concatenate([first[letter], first + second + np.uint64(1 << 62), first + second + third]) >> np.uint64(64 - FEATURE_BITS)
+    counts = np.bincount(grams.astype(np.int64), minlength=1 << FEATURE_BITS)
     return np.sqrt(counts / np.float32(max(1, len(grams)))).astype(np.float32)
 
 
+def fit_machine(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
+    """Linear support vector machine with squared hinge loss, for rows of length 1 on the sides 1 and -1.
+
+    Both sides weigh the same, whatever their numbers of rows.
+    """
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+    share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum())).astype(rows.dtype)
+    weights = ahead = np.zeros(rows.shape[1], rows.dtype)
+    for k in range(steps):  # accelerated gradient descent; 4 bounds the curvature
+        short = np.maximum(0, 1 - sides * (rows @ ahead))
+        new = ahead - (penalty * ahead - 2 * (share * sides * short) @ rows) / (4 + penalty)
+        weights, ahead = new, new + np.float32(k / (k + 3)) * (new - weights)
+    return weights[:-1], float(weights[-1])
+
+
 class LanguageModel:
     """Pairwise linear machines for the families and for the languages of each family."""
 
@@ -93,6 +107,7 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
     """Learn from (text, lang) rows; those without a label or a letter are left out.
 
     About ``rows_per_language`` texts of each language, chosen by a hash of the text, are used.
+    Only their frequencies, some 8 KB a text, reach the driver, for one pair of classes at a time.
     """
     checkpoint_dir(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
@@ -106,8 +121,7 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
         return texts.map(gram_frequencies)
 
     rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-            .select("lang", frequencies("text").alias("f")).where(F.aggregate("f", F.lit(0.0), lambda a, x: a + x) > 0)
-            .select("lang", array_to_vector("f").alias("features")).checkpoint())
+            .select("lang", frequencies("text").alias("f")).where(F.exists("f", lambda x: x > 0)).checkpoint())
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
     found: dict[str, list[str]] = {}
     for r in rows.select("lang").distinct().orderBy("lang").collect():
@@ -116,9 +130,8 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
     pairs = [(a, b, found[a], found[b]) for a, b in combinations(sorted(found), 2)]
     pairs += [(a, b, [a], [b]) for codes in found.values() for a, b in combinations(codes, 2)]
     for a, b, ones, zeros in pairs:
-        two = rows.where(F.col("lang").isin(ones + zeros)).select(F.col("lang").isin(ones).cast("double").alias("label"), "features")
-        fitted = LinearSVC(maxIter=30, regParam=0.001).fit(two)
-        machines[a, b] = fitted.coefficients.toArray(), fitted.intercept
+        two = rows.where(F.col("lang").isin(ones + zeros)).select(F.col("lang").isin(ones).alias("one"), "f").orderBy(F.xxhash64("f")).toPandas()
+        machines[a, b] = fit_machine(np.stack(two.f), np.where(two.one, 1, -1).astype(np.float32))
     return LanguageModel(found, machines)
 
 

@@ -59,7 +59,7 @@ def _covered(grams: str, size: int) -> Column:
         (a["n"] + i + size - F.greatest(i, a["end"])).alias("n"), (i + size).alias("end")), lambda a: a["n"])
 
 
-def quality_verdicts(docs: DataFrame, rejected: float = 1e-6) -> DataFrame:
+def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
     """Statistics and verdict for every document.
 
     ``docs`` has doc_id, text, lang and source.  Documents that fail the base rules are not
