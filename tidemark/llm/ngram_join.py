@@ -21,6 +21,7 @@ from tidemark.llm.words import mix, slices, window_hashes, word_hashes
 from tidemark.session import checkpoint_dir
 
 BITMAP_WORDS = 8
+SMALL_ID_LIST = 2_000_000  # ids that are sent to every task
 COMMON_SHARE = 0.002  # n-grams in more than this share of a slice's documents come last in the order
 
 
@@ -73,15 +74,13 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     # first pass: each group against the first group of its n-grams, each member against its group's center
     members = members.join(postings.select("grp").distinct().withColumn("met", F.lit(True)), "grp", "left").where(
         "met or several").drop("met", "several").checkpoint()
-    sets = docs.join(members.select("doc_id"), "doc_id").mapInArrow(
-        lambda batches: _full_sets(batches, size), "doc_id long, grams array<long>").checkpoint()
     centers = members.where("doc_id = grp").select("grp", "n", "bits")
-    stars = (postings.where("first < grp").select(F.col("first").alias("a"), F.col("grp").alias("b")).distinct()
+    stars = (postings.where("first < grp").groupBy(F.col("first").alias("a"), F.col("grp").alias("b")).agg(F.count("*").alias("shared"))
              .join(_named(centers, "a", "grp"), "a").join(_named(centers, "b", "grp"), "b")
-             .where(_close(percent)).select("a", "b"))
+             .where(_close(percent) & _prefixes_agree(percent)).select("a", "b"))
     inside = members.where("doc_id <> grp").where(
         F.col("away") <= _slack(percent, F.col("n"), F.col("n"))).select(F.col("grp").alias("a"), F.col("doc_id").alias("b"))
-    links = _verified(stars.unionByName(inside), sets, percent).checkpoint()
+    links = _verified(stars.unionByName(inside), docs, size, percent).checkpoint()
     found = connected_components(links)
 
     # second pass: only pairs that the first one left in different components
@@ -95,13 +94,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     open_grams = open_grams.join(mixed, "gram")
     a, b = (_named(open_grams.drop("first"), s, "grp", keep="gram") for s in "ab")
     pairs = (a.join(b, "gram").where("a < b and not (low_a = high_a and low_b = high_b and low_a = low_b)")
-             .where(_close(percent, F.col("radius_a") + F.col("radius_b"))).select("a", "b").distinct()
+             .where(_close(percent, F.col("radius_a") + F.col("radius_b")))
+             .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(_prefixes_agree(percent)).select("a", "b")
              .unionByName(spread.where("low < high").select(F.col("grp").alias("a"), F.col("grp").alias("b"))))
     left, right = (placed.select(F.col("grp").alias(s), F.col("doc_id").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"),
                                  F.col("bits").alias(f"bits_{s}"), F.col("component").alias(f"component_{s}")) for s in "ab")
     rest = (pairs.join(left, "a").join(right, "b").where("component_a <> component_b").where(_close(percent))
             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    found = connected_components(links.unionByName(_verified(rest, sets, percent)))
+    found = connected_components(links.unionByName(_verified(rest, docs, size, percent)))
 
     classes = nodes.select(*copies, "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *copies, F.coalesce("component", "doc_id").alias("component"))
@@ -119,10 +119,27 @@ def _distance(a: str, b: str) -> Column:
                F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
 
 
+def _least_overlap(percent: int, n_a: Column, n_b: Column) -> Column:
+    """Fewest members that two linked sets have in common: percent / (100 + percent) of both sizes, rounded up."""
+    return F.floor(((n_a + n_b).cast("long") * percent + 99 + percent) / (100 + percent))
+
+
 def _slack(percent: int, n_a: Column, n_b: Column) -> Column:
     """Most members that only one of two linked sets can have."""
-    total = (n_a + n_b).cast("long")
-    return total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
+    return n_a + n_b - 2 * _least_overlap(percent, n_a, n_b)
+
+
+def _prefixes_agree(percent: int) -> Column:
+    """Whether two prefixes share enough members for their sets to be linked.
+
+    Of the two prefixes, one ends first in the common order.  What it does not share with the other
+    prefix is missing from the whole other set, and no more than the rest of a set's size can be.
+    """
+    def fits(n: Column) -> Column:
+        prefix = n - F.floor((n.cast("long") * percent + 99) / 100) + 1
+        return prefix - F.col("shared") <= n - _least_overlap(percent, F.col("n_a"), F.col("n_b"))
+
+    return fits(F.col("n_a")) | fits(F.col("n_b"))
 
 
 def _close(percent: int, radius: Column | int = 0) -> Column:
@@ -130,7 +147,12 @@ def _close(percent: int, radius: Column | int = 0) -> Column:
     return sizes & (_distance("bits_a", "bits_b") - radius <= _slack(percent, F.col("n_a"), F.col("n_b")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs whose whole sets are near enough; only the texts of these documents are read into sets."""
+    pairs = pairs.distinct().checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = docs.join(F.broadcast(ids) if ids.count() <= SMALL_ID_LIST else ids, "doc_id").mapInArrow(
+        lambda batches: _full_sets(batches, size), "doc_id long, grams array<long>").checkpoint()
     both = F.size(F.array_intersect("grams_a", "grams_b")).cast("long")
     return (pairs.join(_named(sets, "a", "doc_id"), "a").join(_named(sets, "b", "doc_id"), "b")
             .where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b"))
