@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import benchmark_overlaps
+from tidemark.llm.joins import counted
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.ngram_join import ngram_components
 from tidemark.llm.outliers import quality_verdicts
@@ -19,14 +20,12 @@ from tidemark.llm.pseudonyms import pseudonymised
 from tidemark.llm.queries import MIX_DOMAINS, MIX_SHARE, MIX_WEIGHTS, pseudonym_key
 from tidemark.session import checkpoint_dir
 
-SMALL_ID_LIST = 2_000_000  # ids that are sent to every task
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose doc_id is not among the dropped ones."""
     checkpoint_dir(docs.sparkSession)
     dropped = dropped.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(dropped) if dropped.count() <= SMALL_ID_LIST else dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(counted(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import counted
 from tidemark.llm.words import words
 
 MASKS = ("1101011", "1110101")  # 1: the word counts, 0: it is skipped
-SMALL_BENCHMARK = 2_000_000  # hashes that are sent to every task
 
 
 def _spans(tokens: Column, size: Column) -> Column:
@@ -42,12 +42,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15,
     items = (benchmark.select("item_id", words(F.lower("text")).alias("tokens")).withColumn("size", F.size("tokens"))
              .where(F.col("size") >= len(MASKS[0])))
     keys = _hashed(items).select("hash", "item_id", F.col("pos").alias("item_pos"), F.col("size").alias("item_size")).distinct()
-    if keys.count() <= SMALL_BENCHMARK:
-        keys = F.broadcast(keys)
     texts = docs.select("doc_id", words(F.lower("text")).alias("tokens")).withColumn("size", F.size("tokens"))
     begin = F.col("pos") - F.col("item_pos")
     passage = F.slice("tokens", F.greatest(begin, F.lit(0)) + 1, F.col("item_size") + F.least(begin, F.lit(0)))
-    hits = (_hashed(texts).join(keys, "hash").select("doc_id", "item_id", begin.alias("begin"), passage.alias("passage"))
+    hits = (_hashed(texts).join(counted(keys), "hash").select("doc_id", "item_id", begin.alias("begin"), passage.alias("passage"))
             .groupBy("doc_id", "item_id", "begin").agg(F.first("passage").alias("passage")))
     # an alignment that begins before the document has its first words missing
     aligned = F.concat(F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col("begin"), F.lit(0))), F.col("passage"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import counted
 from tidemark.llm.urls import url_host
 from tidemark.llm.words import slices
 from tidemark.session import checkpoint_dir
@@ -30,7 +31,6 @@ SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "b
               "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
               "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-SMALL_HOST_TABLE = 100_000  # hosts whose winning paths are sent to every task
 
 
 class _Blocks(HTMLParser):
@@ -137,9 +137,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     scores = pages.where("html is not null and host <> ''").select("host", "html").mapInArrow(_scored, "host string, path string, score double")
     winners = (scores.groupBy("host", "path").agg(F.sum("score").alias("score"))
                .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")).checkpoint())
-    if winners.count() <= SMALL_HOST_TABLE:
-        winners = F.broadcast(winners)
-    return pages.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return pages.join(counted(winners, 100_000), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         _extracted, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 

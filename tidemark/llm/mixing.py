@@ -12,11 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import counted
 from tidemark.llm.words import words
 from tidemark.session import checkpoint_dir
 
 LEVELS = ["domain_key", "lang_key", "source_key"]
-SMALL_TREE = 100_000  # leaves that are sent to every task
 
 
 def source_budgets(sizes: DataFrame, weights: Mapping[tuple[str, ...], float], budget: float, max_epochs: float) -> DataFrame:
@@ -71,8 +71,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[tuple[str, ...], float], share
     leaves = source_budgets(sizes, weights, budget, max_epochs).select(
         *LEVELS, F.floor(F.col("budget") / F.col("n_tokens") + 1e-9).alias("epochs"),
         (F.col("budget") - F.floor(F.col("budget") / F.col("n_tokens") + 1e-9) * F.col("n_tokens")).alias("rest")).checkpoint()
-    if leaves.count() <= SMALL_TREE:
-        leaves = F.broadcast(leaves)
+    leaves = counted(leaves)
 
     # the last epoch ends at some place in its order: find the part of the order, then the place within it
     place = F.xxhash64(F.lit(seed), "epochs", "doc_id")
@@ -83,9 +82,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[tuple[str, ...], float], share
     upto = F.sum("mix_tokens").over(Window.partitionBy(*LEVELS).orderBy("place", "doc_id"))
     over = placed.join(last, [*LEVELS, "part"]).withColumn("upto", F.col("before") + upto).where("upto > rest")
     ends = over.groupBy(*LEVELS).agg(F.min(F.struct("place", "doc_id")).alias("end")).checkpoint()
-    if ends.count() <= SMALL_TREE:
-        ends = F.broadcast(ends)
     taken = F.struct(F.col("place"), F.col("doc_id")) < F.col("end")
-    chosen = keyed.join(leaves, LEVELS).join(ends, LEVELS).withColumn("place", place).withColumn(
+    chosen = keyed.join(leaves, LEVELS).join(counted(ends), LEVELS).withColumn("place", place).withColumn(
         "copies", F.col("epochs") + taken.cast("long")).where("copies > 0")
     return chosen.select("row.*", F.col("domain_key").alias("domain"), F.col("mix_tokens").alias("n_tokens"), "copies")

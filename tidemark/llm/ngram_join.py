@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.joins import counted
 from tidemark.llm.words import mix, slices, window_hashes, word_hashes
 from tidemark.session import checkpoint_dir
 
 BITMAP_WORDS = 8
-SMALL_ID_LIST = 2_000_000  # ids that are sent to every task
 COMMON_SHARE = 0.002  # n-grams in more than this share of a slice's documents come last in the order
 
 
@@ -151,7 +151,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     """Pairs whose whole sets are near enough; only the texts of these documents are read into sets."""
     pairs = pairs.distinct().checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    sets = docs.join(F.broadcast(ids) if ids.count() <= SMALL_ID_LIST else ids, "doc_id").mapInArrow(
+    sets = docs.join(counted(ids), "doc_id").mapInArrow(
         lambda batches: _full_sets(batches, size), "doc_id long, grams array<long>").checkpoint()
     both = F.size(F.array_intersect("grams_a", "grams_b")).cast("long")
     return (pairs.join(_named(sets, "a", "doc_id"), "a").join(_named(sets, "b", "doc_id"), "b")

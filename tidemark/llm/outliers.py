@@ -13,6 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import counted
 from tidemark.llm.words import WHITE_SPACE, words
 from tidemark.session import checkpoint_dir
 
@@ -72,19 +73,19 @@ def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
     stats = document_statistics(docs).withColumns({
         "lang_key": F.coalesce("lang", F.lit("")), "source_key": F.coalesce("source", F.lit(""))}).checkpoint()
     passed = stats.where("not base_failed")
-    typical = passed.groupBy(*GROUP).agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("typical"))
+    typical = passed.groupBy(*GROUP).agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("typical")).checkpoint()
     weight = F.col("n_words") + PRIOR_WORDS
-    vectors = passed.join(typical, GROUP).select("doc_id", *GROUP, *[v.alias(k) for k, v in {
+    vectors = passed.join(counted(typical), GROUP).select("doc_id", *GROUP, *[v.alias(k) for k, v in {
         "length": (F.col("word_chars") + PRIOR_WORDS * F.col("typical")) / weight, "symbols": F.col("n_symbols") / weight,
         "lines": F.col("n_dup_lines") / weight, "repeats": F.col("n_repeat_words") / weight}.items()]).checkpoint()
 
     names = list(LEAST_SPREAD)
     start = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(n, 0.5).alias(f"mean_{n}") for n in names])
-    estimate = _factored(start.withColumns({f"cov_{i}_{j}": F.lit(0.0) for i in range(len(names)) for j in range(i + 1)}), 1.0)
+    estimate = _factored(start.withColumns({f"cov_{i}_{j}": F.lit(0.0) for i in range(len(names)) for j in range(i + 1)}), 1.0).checkpoint()
     for _ in range(STEPS):
         near = _distances(vectors, estimate)
-        core = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("core"))
-        estimate = _factored(near.join(core, GROUP).where("distance <= core").groupBy(*GROUP).agg(
+        core = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("core")).checkpoint()
+        estimate = _factored(near.join(counted(core), GROUP).where("distance <= core").groupBy(*GROUP).agg(
             *[F.avg(n).alias(f"mean_{n}") for n in names],
             *[F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1])]),
             _core_scale(len(names))).checkpoint()
@@ -108,7 +109,7 @@ def _factored(estimate: DataFrame, scale: float) -> DataFrame:
 
 def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance of each vector from its group's mean."""
-    names, rows = list(LEAST_SPREAD), vectors.join(estimate, GROUP)
+    names, rows = list(LEAST_SPREAD), vectors.join(counted(estimate), GROUP)
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"mean_{a}")
         for k in range(i):
