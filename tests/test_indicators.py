@@ -14,7 +14,7 @@ from tidemark.operators.indicators import add_indicators
 from tidemark.plans.nightly import build_price_bars
 from tidemark.sources.landing import read_table
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def row_by_row_indicators(rows):

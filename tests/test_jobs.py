@@ -9,7 +9,7 @@ from tidemark import schemas
 from tidemark.plans import jobs
 from tidemark.tables.sinks import read_current
 
-from conftest import data_root
+from table_checks import data_root
 
 
 def _rows(df):

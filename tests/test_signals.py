@@ -44,10 +44,10 @@ def test_rule_order_and_confidence(spark):
         assert got[t].quant_action == "HOLD" and got[t].quant_confidence == 0.0
     for t in ("N1", "N2", "NAN"):
         assert got[t].quant_action == "HOLD"
-        assert got[t].quant_reason == "insufficient indicator data"
+        assert got[t].quant_reason == "RSI or MACD is missing"
     assert got["VIA_CHG"].confidence_tier == "HIGH"
     assert got["V0"].confidence_tier == "LOW" and got["VNULL"].confidence_tier == "LOW"
-    assert got["BH"].quant_reason.startswith("RSI 28.0 deeply oversold, volume 2.0x 20d avg, MACD +0.0500")
+    assert got["BH"].quant_reason.startswith("Strong buy: RSI at 28.0 on 2.0 times the usual volume (MACD +0.0500)")
 
 
 def test_gate_pairs(spark):

@@ -13,7 +13,7 @@ from tidemark.operators.similarity import near_duplicate_groups, top_k_similar
 from tidemark.plans.nightly import build_news
 from tidemark.sources.landing import read_table
 
-from conftest import data_root
+from table_checks import data_root
 
 ARTICLE = "id STRING, landed_at TIMESTAMP, headline STRING, summary STRING"
 

@@ -36,7 +36,7 @@ def test_earnings_and_ratings(spark):
     items = [{"date": f"2024-{m:02d}-15", "epsActual": 1.0, "epsEstimated": 0.9} for m in range(1, 11)]
     earnings = normalize_earnings(spark.createDataFrame([("AAA", json.dumps(items))],
                                                         "ticker STRING, payload STRING"))
-    assert [r.period for r in earnings.orderBy("period").collect()] == [f"2024-{m:02d}" for m in range(1, 9)]
+    assert [r.period for r in earnings.orderBy("period").collect()] == [f"2024-{m:02d}" for m in range(1, 11)]
     ratings = spark.createDataFrame([("AAA", json.dumps({"strongBuy": 2, "buy": 3, "hold": 4, "sell": 1,
                                                           "strongSell": 0, "targetPrice": 12.5}))],
                                     "ticker STRING, payload STRING")

@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+TIME_TEXT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)?)?$"
+
+
 def parse_timestamp(text: Column) -> Column:
     """RFC 3339 / ISO text to TIMESTAMP.
 
@@ -18,7 +21,9 @@ def parse_timestamp(text: Column) -> Column:
     zone is read in the session time zone (UTC for these jobs).  Empty or bad
     text gives NULL.
     """
-    return F.try_to_timestamp(F.nullif(F.trim(text), F.lit("")))
+    # a year or a time of day alone would be completed from today's date
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(TIME_TEXT), F.try_to_timestamp(trimmed))
 
 
 def to_double(text: Column) -> Column:

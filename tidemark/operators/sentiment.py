@@ -13,16 +13,17 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidemark.functions.text import joined_text, keyword_score, phrase_hits
 
 TEXT_LIMIT = 512
 
 
-def scoring_text(headline: Column, summary: Column, limit: int = TEXT_LIMIT) -> Column:
-    """Text handed to a scorer: headline and summary, cut at ``limit`` characters."""
+def scoring_text(headline: Column, summary: Column, limit: int | None = TEXT_LIMIT) -> Column:
+    """Text handed to a scorer: headline and summary, cut at ``limit`` characters if given."""
     text = F.concat_ws(" ", headline, summary)
-    return F.substring(text, 1, limit)
+    return text if limit is None else F.substring(text, 1, limit)
 
 
 def signed_sentiment(label: Column, confidence: Column, text: Column) -> Column:
@@ -62,8 +63,8 @@ class PandasScorer:
 
     def score(self, df: DataFrame, text_col: str) -> DataFrame:
         fn = self.fn
-        out_schema = (df.schema.add("sentiment_label", "string")
-                      .add("__confidence", "double"))
+        out_schema = StructType([*df.schema.fields, StructField("sentiment_label", StringType()),
+                                 StructField("__confidence", DoubleType())])
 
         def run(batches):
             for pdf in batches:
@@ -79,15 +80,18 @@ class PandasScorer:
         return df.mapInPandas(run, out_schema)
 
 
-def add_sentiment(news: DataFrame, scorer=None) -> DataFrame:
-    """Append ``sentiment_score`` and ``sentiment_label`` to news rows."""
+def add_sentiment(news: DataFrame, scorer=None, limit: int | None = TEXT_LIMIT) -> DataFrame:
+    """Append ``sentiment_score`` and ``sentiment_label`` to news rows.
+
+    Rows that the scorer failed on (neither label nor confidence) get a NULL score.
+    """
     scorer = scorer or KeywordScorer()
-    text = scoring_text(F.col("headline"), F.col("summary"))
+    text = scoring_text(F.col("headline"), F.col("summary"), limit)
     scored = scorer.score(news.withColumn("__text", text), "__text")
     return (scored
             .withColumn("sentiment_score",
-                        signed_sentiment(F.col("sentiment_label"), F.col("__confidence"),
-                                         F.col("__text")))
+                        F.when(F.coalesce("sentiment_label", F.col("__confidence").cast("string")).isNotNull(),
+                               signed_sentiment(F.col("sentiment_label"), F.col("__confidence"), F.col("__text"))))
             .withColumn("sentiment_label",
                         F.lower(F.coalesce(F.col("sentiment_label"), F.lit("neutral"))))
             .drop("__text", "__confidence"))

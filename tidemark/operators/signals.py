@@ -22,12 +22,12 @@ class SignalParams:
 
 
 # Reason texts of the signal rules (printf patterns over rsi, volume ratio, macd).
-REASON_DEEP_OVERSOLD = "RSI %.1f deeply oversold, volume %.1fx 20d avg, MACD %+.4f"
-REASON_OVERSOLD = "RSI %.1f oversold, MACD %+.4f positive, volume %.1fx 20d avg"
-REASON_DEEP_OVERBOUGHT = "RSI %.1f deeply overbought, volume %.1fx 20d avg, MACD %+.4f"
-REASON_OVERBOUGHT = "RSI %.1f overbought, MACD %+.4f negative, volume %.1fx 20d avg"
-REASON_NEUTRAL = "RSI %.1f neutral zone (40–60), no confirming signal"
-REASON_MISSING = "insufficient indicator data"
+REASON_DEEP_OVERSOLD = "Strong buy: RSI at %.1f on %.1f times the usual volume (MACD %+.4f)"
+REASON_OVERSOLD = "Buy: low RSI of %.1f while MACD is rising (%+.4f); %.1f times the usual volume"
+REASON_DEEP_OVERBOUGHT = "Strong sell: RSI at %.1f on %.1f times the usual volume (MACD %+.4f)"
+REASON_OVERBOUGHT = "Sell: high RSI of %.1f while MACD is falling (%+.4f); %.1f times the usual volume"
+REASON_NEUTRAL = "No rule applies at an RSI of %.1f"
+REASON_MISSING = "RSI or MACD is missing"
 
 
 def quant_signal(df: DataFrame, p: SignalParams = SignalParams()) -> DataFrame:

@@ -23,6 +23,7 @@ from tidemark.plans.nightly import build_fundamentals, build_news, build_price_b
 from tidemark.session import checkpoint_dir
 
 PROMPT_VERSION = "v1"
+DEFAULT_VALUE = 100_000.0  # dollars, where no account value is known
 DECISION_COLUMNS = [
     "id", "decided_at", "ticker", "tier", "quant_action", "quant_confidence", "quant_reason",
     "llm_verdict", "llm_confidence", "llm_thesis", "llm_risk_flags", "action_taken",
@@ -179,19 +180,48 @@ def resolve_decisions(tables: Tables, pending: DataFrame, held: DataFrame, pv: f
         F.lit(prompt_version).alias("prompt_version"))
 
 
+def account_state(equity: DataFrame, as_of: dt.date) -> tuple[float | None, str | None]:
+    """Newest value of the account up to the end of ``as_of``, and why trading halts there, if it does.
+
+    With several accounts, the one with the smallest id trades.
+    """
+    known = equity.filter((F.to_date("snapshot_at") <= day(as_of)) & F.col("portfolio_value").isNotNull())
+    account = known.agg(F.min("account_id")).first()[0]
+    if account is None:
+        return None, None
+    known = known.filter(F.col("account_id") == account)
+    value = known.agg(F.max(F.struct("snapshot_at", "portfolio_value")).alias("s")).first().s.portfolio_value
+    # any snapshot of the day beyond a limit ends the day's trading
+    halt = halt_rows(known).filter(F.col("halted") & (F.to_date("snapshot_at") == day(as_of))).agg(F.min("reason")).first()[0]
+    return value, halt
+
+
 def decision_loop(spark: SparkSession, tables_dir: str, as_of=None,
-                  portfolio_value: float = 100_000.0) -> DataFrame:
-    """The day's PENDING decisions resolved: market-closed guard, verdicts, gate, size,
+                  portfolio_value: float | None = None) -> DataFrame:
+    """The day's PENDING decisions resolved: market-closed guard, loss halt, verdicts, gate, size,
     pre-trade checks against the snapshot taken before the run."""
     tables = Tables(spark, tables_dir)
-    as_of = resolve_as_of(tables.decision_log, "decided_at", as_of)
-    pending = tables.decision_log.filter((F.col("action_taken") == "PENDING")
-                                         & (F.to_date("decided_at") == day(as_of)))
+    return run_decisions(tables, tables.decision_log, as_of, portfolio_value)
+
+
+def run_decisions(tables: Tables, decisions: DataFrame, as_of=None,
+                  portfolio_value: float | None = None) -> DataFrame:
+    """Resolve the PENDING ones of the given decisions for one day.
+
+    Sizes follow the account's own value unless ``portfolio_value`` is given.
+    """
+    as_of = resolve_as_of(decisions, "decided_at", as_of)
+    pending = decisions.filter((F.col("action_taken") == "PENDING")
+                               & (F.to_date("decided_at") == day(as_of)))
     if closed_market(tables.market_calendar, as_of):
         return skip_when_closed(pending, as_of, True).select(*DECISION_COLUMNS)
+    value, halt = account_state(tables.account_equity, as_of)
+    if halt:
+        return pending.withColumns({"action_taken": F.lit("SKIP"), "skip_reason": F.lit(f"trading halted: {halt}")}) \
+            .select(*DECISION_COLUMNS)
     before_run = (dt.datetime.combine(as_of, dt.time()) - dt.timedelta(microseconds=1))
     held, _ = _run_snapshot(tables, before_run)
-    return resolve_decisions(tables, pending, held, portfolio_value).select(*DECISION_COLUMNS)
+    return resolve_decisions(tables, pending, held, portfolio_value or value or DEFAULT_VALUE).select(*DECISION_COLUMNS)
 
 
 def trade_rows(decisions: DataFrame) -> DataFrame:
@@ -200,7 +230,8 @@ def trade_rows(decisions: DataFrame) -> DataFrame:
     executed = decisions.filter(F.col("action_taken").isin("BUY", "SELL")
                                 & F.col("entry_price").isNotNull()
                                 & (F.col("entry_price") > 0))
-    qty = F.floor(F.col("position_size") / F.col("entry_price")).cast("double")
+    # the size is a whole number of shares times the price, rounded to cents
+    qty = F.round(F.col("position_size") / F.col("entry_price")).cast("double")
     market = F.struct(F.lit("market").alias("kind"), F.lower("action_taken").alias("side"),
                       F.lit("market").alias("order_type"))
     stop = F.struct(F.lit("stop").alias("kind"), F.lit("sell").alias("side"),
@@ -222,7 +253,8 @@ def trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fmt(value: Column, pattern: str) -> Column:
-    return F.coalesce(F.format_string(pattern, value), F.lit("N/A"))
+    """Formatted number; format_string alone would write a missing one as text."""
+    return F.when(value.isNotNull(), F.format_string(pattern, value)).otherwise(F.lit("unknown"))
 
 
 def pending_context(tables: Tables) -> DataFrame:
@@ -237,15 +269,14 @@ def pending_context(tables: Tables) -> DataFrame:
                        ["close", "rsi_14", "macd", "atr_14", "vol_ratio_20d"])
     fund = build_fundamentals(tables.fundamentals_landing).filter(F.col("updated_at").isNotNull())
     with_fund = asof_latest(tech, fund, ["ticker"], F.col("decided_at"), F.col("updated_at"),
-                            ["period", "eps_actual", "eps_estimate", "analyst_target_price",
-                             "analyst_rating"], right_order=[F.col("updated_at"), F.col("period")])
+                            ["period", "eps_actual", "eps_estimate", "revenue_actual", "revenue_estimate",
+                             "guidance_sentiment", "analyst_target_price", "analyst_rating"], right_order=[F.col("updated_at"), F.col("period")])
     news = news_before(pending, build_news(tables.news_landing), "id", F.col("decided_at"))
-    line = F.concat(F.lit("  ["), F.coalesce(F.format_string("%+.2f", F.col("sentiment_score")),
-                                             F.lit("unscored")),
-                    F.lit("] "), F.coalesce(F.col("headline"), F.lit("")))
+    line = F.concat(F.lit("* "), F.coalesce(F.col("headline"), F.lit("")), F.lit(" (sentiment "),
+                    _fmt(F.col("sentiment_score"), "%+.2f"), F.lit(")"))
     # at most ten lines per decision (rank <= 10), so the list is bounded
     lines = (news.groupBy(F.col("event_id").alias("id"))
-             .agg(F.count(F.lit(1)).alias("news_count"),
+             .agg(F.count(F.lit(1)).alias("news_count"), F.avg("sentiment_score").alias("news_sentiment"),
                   F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", line.alias("l")))),
                                            lambda x: x["l"]), "\n").alias("news_block")))
     return with_fund.join(lines, "id", "left") \
@@ -261,29 +292,20 @@ def review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One review text per PENDING decision: signal, technicals at the decision date,
     up to ten news lines of the previous 48 hours and the latest fundamentals."""
     ctx = pending_context(Tables(spark, tables_dir))
+    known = lambda c, pattern="%.2f": _fmt(F.col(c), pattern)
+    said = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
     text = F.concat_ws(
         "\n",
-        F.concat(F.lit("TICKER: "), F.col("ticker")),
-        F.concat(F.lit("QUANT SIGNAL: "), F.col("quant_action"), F.lit(" (confidence: "),
-                 F.format_string("%.0f%%", F.col("quant_confidence") * 100), F.lit(")")),
-        F.concat(F.lit("SIGNAL REASON: "), F.coalesce(F.col("quant_reason"), F.lit(""))),
-        F.concat(F.lit("TIER: "), F.coalesce(F.col("tier"), F.lit("tier1"))),
-        F.lit(""), F.lit("TECHNICALS:"),
-        F.concat(F.lit("  Close: $"), _fmt(F.col("close"), "%.2f")),
-        F.concat(F.lit("  RSI-14: "), _fmt(F.col("rsi_14"), "%.1f")),
-        F.concat(F.lit("  MACD: "), _fmt(F.col("macd"), "%.4f")),
-        F.concat(F.lit("  ATR-14: "), _fmt(F.col("atr_14"), "%.2f")),
-        F.concat(F.lit("  Volume ratio (20d avg): "), _fmt(F.col("vol_ratio_20d"), "%.1f"), F.lit("x")),
-        F.lit(""), F.lit("RECENT NEWS (last 48h):"),
-        F.coalesce(F.col("news_block"), F.lit("  No recent news")),
-        F.lit(""), F.lit("FUNDAMENTALS:"),
-        F.when(F.col("period").isNull(), F.lit("  No fundamentals data available")).otherwise(
-            F.concat_ws("\n",
-                        F.concat(F.lit("  Period: "), F.col("period")),
-                        F.concat(F.lit("  EPS actual: "), _fmt(F.col("eps_actual"), "%.2f"),
-                                 F.lit(" (est: "), _fmt(F.col("eps_estimate"), "%.2f"), F.lit(")")),
-                        F.concat(F.lit("  Analyst target price: "),
-                                 _fmt(F.col("analyst_target_price"), "%.2f")),
-                        F.concat(F.lit("  Analyst rating: "),
-                                 F.coalesce(F.col("analyst_rating"), F.lit("N/A"))))))
+        said("Proposed: ", F.col("quant_action"), " ", F.col("ticker"), " (", F.coalesce("tier", F.lit("tier1")), "), sure to ",
+             F.format_string("%.0f%%", F.col("quant_confidence") * 100)),
+        said("Why: ", F.coalesce("quant_reason", F.lit("no reason given"))),
+        said("Price ", known("close"), ", average range ", known("atr_14"), ", RSI ", known("rsi_14", "%.1f"), ", MACD ", known("macd", "%.4f"),
+             ", volume against its mean ", known("vol_ratio_20d", "%.1f")),
+        said("News of two days: ", F.col("news_count").cast("string"), " articles, mean sentiment ", known("news_sentiment", "%+.2f")),
+        F.col("news_block"),
+        F.when(F.col("period").isNull(), F.lit("No earnings report is known.")).otherwise(
+            said("Report of ", F.col("period"), ": earnings a share ", known("eps_actual"), " against ", known("eps_estimate"), " expected, revenue ",
+                 known("revenue_actual", "%.0f"), " against ", known("revenue_estimate", "%.0f"), ", outlook ",
+                 F.coalesce("guidance_sentiment", F.lit("unknown")), "; analysts say ", F.coalesce("analyst_rating", F.lit("nothing")),
+                 " with a target of ", known("analyst_target_price"))))
     return ctx.select("id", "ticker", text.alias("review_text"))

@@ -119,18 +119,16 @@ def exit_review_text(spark: SparkSession, tables_dir: str, at=None) -> DataFrame
     unrealized percent, then one line per alarming article."""
     tables = Tables(spark, tables_dir)
     state, alarms, _ = _alarming_since_entry(tables, at)
-    line = F.concat(F.lit("- ["), F.date_format("published_at", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("] "),
-                    F.coalesce(F.col("headline"), F.lit("")), F.lit(" | "),
-                    F.coalesce(F.col("summary"), F.lit("")))
+    line = F.concat(F.date_format("published_at", "d MMM HH:mm"), F.lit(": "),
+                    F.concat_ws(" / ", "headline", "summary"))
     lines = (alarms.groupBy("ticker")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", line.alias("l")))),
                                            lambda x: x["l"]), "\n").alias("news_lines")))
     entry, price = F.col("avg_entry_price"), F.col("current_price")
     pct = F.when(entry != 0, (price - entry) / entry * 100).otherwise(F.lit(0.0))
-    head = F.format_string("TICKER: %s\nPOSITION: %s shares, entered at $%.2f, now $%.2f "
-                           "(unrealized %+.1f%%, $%+.2f)", F.col("ticker"), F.col("qty"),
-                           entry, price, pct, F.col("unrealized_pl"))
-    text = F.concat(head, F.lit("\n\nBREAKING NEWS (flagged as negative):\n"), F.col("news_lines"))
+    head = F.format_string("We hold %s of %s, bought at %.2f and quoted at %.2f: %+.1f%% or %+.2f dollars so far.",
+                           F.col("qty"), F.col("ticker"), entry, price, pct, F.col("unrealized_pl"))
+    text = F.concat(head, F.lit("\nAlarming reports since the purchase:\n"), F.col("news_lines"))
     return state.join(lines, "ticker").select("ticker", text.alias("review_text"))
 
 
@@ -209,9 +207,13 @@ def reconcile(candidates: DataFrame, orders: DataFrame) -> DataFrame:
 def exit_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Exit updates (by decision id) for closed BUY decisions matched to sell fills."""
     tables = Tables(spark, tables_dir)
-    as_of = resolve_as_of(tables.decision_log, "decided_at", as_of)
-    candidates = awaiting_exit(tables.decision_log, _held_symbols(tables, as_of))
-    return reconcile(candidates, tables.broker_orders)
+    return exits_of(tables, tables.decision_log, as_of)
+
+
+def exits_of(tables: Tables, decisions: DataFrame, as_of=None) -> DataFrame:
+    """Exit updates for the closed ones among the given decisions."""
+    as_of = resolve_as_of(decisions, "decided_at", as_of)
+    return reconcile(awaiting_exit(decisions, _held_symbols(tables, as_of)), tables.broker_orders)
 
 
 

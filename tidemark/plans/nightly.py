@@ -42,6 +42,11 @@ def build_price_bars(raw_bars: DataFrame, params: IndicatorParams = IndicatorPar
     return quality.expect(with_ind, quality.BAR_RULES)
 
 
+def valid_bars(raw_bars: DataFrame) -> DataFrame:
+    """The same bars without indicators, for jobs that need only prices or tickers."""
+    return quality.expect(quality.dedup(raw_bars, ["ticker", "date"], "landed_at", keep="latest"), quality.BAR_RULES)
+
+
 def bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ``price_bars``: one row per ticker and session with RSI, MACD, ATR, volume ratio."""
     return build_price_bars(Tables(spark, tables_dir).bar_landing)
@@ -169,7 +174,7 @@ WHERE ticker IN (SELECT ticker FROM universe) GROUP BY 1
 def cik_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company id (10 digits) -> followed ticker."""
     tables = Tables(spark, tables_dir)
-    bars = build_price_bars(tables.bar_landing)
+    bars = valid_bars(tables.bar_landing)
     return cik_ticker_map(tables.company_directory, universe_from_bars(bars))
 
 

@@ -65,12 +65,12 @@ def normalize_bars(payloads: DataFrame, json_col: str = "payload") -> DataFrame:
                     F.col("r.v").cast("bigint").alias("volume")))
 
 
-def normalize_earnings(payloads: DataFrame, json_col: str = "payload", limit: int = 8) -> DataFrame:
-    """The first ``limit`` earnings rows per ticker in payload order; period = yyyy-MM of the
+def normalize_earnings(payloads: DataFrame, json_col: str = "payload", limit: int | None = None) -> DataFrame:
+    """The earnings rows per ticker, or the first ``limit`` in payload order; period = yyyy-MM of the
     report date, updated_at = the report date."""
     rows = payloads.select("ticker", F.posexplode(F.from_json(F.col(json_col), EARNINGS_PAYLOAD))
                            .alias("pos", "e"))
-    return (rows.filter(F.col("pos") < limit)
+    return ((rows if limit is None else rows.filter(F.col("pos") < limit))
             .select("ticker", F.substring("e.date", 1, 7).alias("period"),
                     F.col("e.epsActual").alias("eps_actual"),
                     F.col("e.epsEstimated").alias("eps_estimate"),
