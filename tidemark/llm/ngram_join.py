@@ -88,13 +88,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         "component", F.coalesce("component", "doc_id")).checkpoint()
     spread = placed.groupBy("grp").agg(
         F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max("away").alias("radius"), F.max(F.when(F.col("doc_id") == F.col("grp"), F.col("bits"))).alias("bits"))
+        F.max("away").alias("radius"), F.max(F.when(F.col("doc_id") == F.col("grp"), F.col("bits"))).alias("bits")).select(
+        "grp", "n", "low", "high", "radius", *[_folded("bits", k).alias(f"fold_{k}") for k in range(2)])
     open_grams = postings.join(spread, "grp")
     mixed = open_grams.groupBy("gram").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("gram")
     open_grams = open_grams.join(mixed, "gram")
     a, b = (_named(open_grams.drop("first"), s, "grp", keep="gram") for s in "ab")
     pairs = (a.join(b, "gram").where("a < b and not (low_a = high_a and low_b = high_b and low_a = low_b)")
-             .where(_close(percent, F.col("radius_a") + F.col("radius_b")))
+             .where(_sizes_fit(percent) & (_folded_distance() - F.col("radius_a") - F.col("radius_b") <= _slack(percent, F.col("n_a"), F.col("n_b"))))
              .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(_prefixes_agree(percent)).select("a", "b")
              .unionByName(spread.where("low < high").select(F.col("grp").alias("a"), F.col("grp").alias("b"))))
     left, right = (placed.select(F.col("grp").alias(s), F.col("doc_id").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"),
@@ -142,9 +143,24 @@ def _prefixes_agree(percent: int) -> Column:
     return fits(F.col("n_a")) | fits(F.col("n_b"))
 
 
-def _close(percent: int, radius: Column | int = 0) -> Column:
-    sizes = (100 * F.least("n_a", "n_b").cast("long") >= percent * F.greatest("n_a", "n_b").cast("long"))
-    return sizes & (_distance("bits_a", "bits_b") - radius <= _slack(percent, F.col("n_a"), F.col("n_b")))
+def _folded(bits: str, part: int) -> Column:
+    """Every second word of a bitmap laid over each other; folded bitmaps never differ in more bits than whole ones."""
+    out = F.col(bits)[part]
+    for i in range(part + 2, BITMAP_WORDS, 2):
+        out = out.bitwiseXOR(F.col(bits)[i])
+    return out
+
+
+def _folded_distance() -> Column:
+    return F.bit_count(F.col("fold_0_a").bitwiseXOR(F.col("fold_0_b"))) + F.bit_count(F.col("fold_1_a").bitwiseXOR(F.col("fold_1_b")))
+
+
+def _sizes_fit(percent: int) -> Column:
+    return 100 * F.least("n_a", "n_b").cast("long") >= percent * F.greatest("n_a", "n_b").cast("long")
+
+
+def _close(percent: int) -> Column:
+    return _sizes_fit(percent) & (_distance("bits_a", "bits_b") <= _slack(percent, F.col("n_a"), F.col("n_b")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
