@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.joins import counted
+from tidemark.llm.joins import SMALL_ROWS, counted
 from tidemark.llm.words import words
+from tidemark.session import checkpoint_dir
 
 MASKS = ("1101011", "1110101")  # 1: the word counts, 0: it is skipped
 
@@ -39,19 +40,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 15,
     ``n_matching`` counts all equal words of the best alignment.  Null texts and items of fewer
     words than a mask spans match nothing.
     """
+    checkpoint_dir(docs.sparkSession)
     items = (benchmark.select("item_id", words(F.lower("text")).alias("tokens")).withColumn("size", F.size("tokens"))
              .where(F.col("size") >= len(MASKS[0])))
-    keys = _hashed(items).select("hash", "item_id", F.col("pos").alias("item_pos"), F.col("size").alias("item_size")).distinct()
+    keys = _hashed(items).select("hash", "item_id", F.col("pos").alias("item_pos")).distinct()
     texts = docs.select("doc_id", words(F.lower("text")).alias("tokens")).withColumn("size", F.size("tokens"))
-    begin = F.col("pos") - F.col("item_pos")
-    passage = F.slice("tokens", F.greatest(begin, F.lit(0)) + 1, F.col("item_size") + F.least(begin, F.lit(0)))
-    hits = (_hashed(texts).join(counted(keys), "hash").select("doc_id", "item_id", begin.alias("begin"), passage.alias("passage"))
-            .groupBy("doc_id", "item_id", "begin").agg(F.first("passage").alias("passage")))
+    hits = (_hashed(texts).join(counted(keys), "hash")
+            .select("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("begin")).distinct().checkpoint())
+    # only numbers go through the join of hashes; texts with hits are then read again, each once
+    found = hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "begin")).alias("hits")).withColumnRenamed("doc_id", "hit_id")
+    if hits.count() <= SMALL_ROWS:
+        found = F.broadcast(found)
+    again = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("hit_id"))).select(
+        "doc_id", words(F.lower("text")).alias("words"), F.col("hits")).select("doc_id", "words", F.inline("hits"))
+    passage = F.slice("words", F.greatest("begin", F.lit(0)) + 1, F.col("size") + F.least("begin", F.lit(0)))
+    passages = again.join(items, "item_id").select("doc_id", "item_id", "tokens", "size", "begin", passage.alias("passage"))
     # an alignment that begins before the document has its first words missing
     aligned = F.concat(F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col("begin"), F.lit(0))), F.col("passage"))
     same = F.zip_with("tokens", aligned, lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     width = F.least(F.lit(window), F.col("size"))
     total = lambda x: F.aggregate(x, F.lit(0), lambda a, v: a + v)
     close = F.exists(F.sequence(F.lit(1), F.col("size") - width + 1), lambda i: total(F.slice("same", i, width)) * window >= width * matching)
-    return (hits.join(items, "item_id").withColumn("same", same).where(close)
+    return (passages.withColumn("same", same).where(close)
             .groupBy("doc_id", "item_id").agg(F.max(total(F.col("same"))).cast("long").alias("n_matching")))
