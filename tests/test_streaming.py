@@ -78,19 +78,23 @@ def test_incremental_indicators_equal_batch_recompute(spark):
     import random
 
     from tidemark.operators.indicators import add_indicators
+    from tidemark.operators.quality import BAR_RULES, expect
     from tidemark.schemas import BAR_LANDING
     from tidemark.streaming.indicators import incremental_indicators, latest_rows
 
     rng = random.Random(5)
     start = dt.date(2024, 1, 1)
     rows = []
-    for ticker in ("AAA", "BBB"):
+    for ticker in ("AAA", "BBB", "CCC"):
         close = 50.0
         for i in range(45):
             close = max(1.0, close * (1 + rng.uniform(-0.03, 0.03)))
             d = start + dt.timedelta(days=i)
             vol = None if i == 7 else rng.randrange(1000, 5000)
-            rows.append((ticker, d, close, close * 1.01, close * 0.98, close, vol,
+            # CCC lacks some prices, and its newest bar has no trades
+            gap = ticker == "CCC"
+            rows.append((ticker, d, close, None if gap and i in (5, 20, 31) else close * 1.01, close * 0.98,
+                         None if gap and i in (9, 30, 31, 40) else close, 0 if gap and i == 44 else vol,
                          dt.datetime.combine(d, dt.time(23))))
     ordered = sorted(rows, key=lambda r: r[-1])
     batches = [ordered[j:j + 30] for j in range(0, len(ordered), 30)]
@@ -98,8 +102,8 @@ def test_incremental_indicators_equal_batch_recompute(spark):
     streamed = {r.ticker: r for r in incremental_indicators(
         spark, files, os.path.join(root, "out"), os.path.join(root, "ckpt"), files_per_batch=1).collect()}
     batch = spark.createDataFrame(rows, BAR_LANDING).drop("landed_at")
-    want = {r.ticker: r for r in latest_rows(add_indicators(batch)).collect()}
-    assert set(streamed) == set(want)
+    want = {r.ticker: r for r in latest_rows(expect(add_indicators(batch), BAR_RULES)).collect()}
+    assert set(streamed) == set(want) == {"AAA", "BBB", "CCC"}
     for t, w in want.items():
         s = streamed[t]
         assert s.date == w.date

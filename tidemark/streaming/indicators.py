@@ -2,7 +2,7 @@
 
 The nightly batch job recomputes every indicator from the full history.
 Here each ticker keeps only what the recurrences need (two RSI averages,
-two EMAs, the ATR and its warm-up sum, the last close, the last 20 volumes
+two EMAs, the ATR and its first ranges, the last close, the last 20 volumes
 and a row count) in Spark's state store, keyed by ticker, so each new bar
 costs O(1) and the state survives restarts through the checkpoint.  Bars
 for a date at or before the ticker's newest processed date are ignored: a
@@ -25,75 +25,72 @@ from tidemark.streaming.ingest import run_to_completion
 
 OUTPUT_SCHEMA = ("ticker STRING, date DATE, rsi_14 DOUBLE, macd DOUBLE, atr_14 DOUBLE, "
                  "vol_ratio_20d DOUBLE")
-STATE_SCHEMA = ("last_date STRING, n BIGINT, last_close DOUBLE, up DOUBLE, down DOUBLE, "
-                "ema_fast DOUBLE, ema_slow DOUBLE, tr_sum DOUBLE, atr DOUBLE, volumes STRING")
+STATE_SCHEMA = "last_date STRING, series STRING"
+NEW_SERIES = {"n": 0, "close": None, "up": [0.0, 0], "down": [0.0, 0], "fast": [None, 0], "slow": [None, 0],
+              "first_ranges": [], "atr": [None, 0], "volumes": []}
+
+
+def _smooth(average: list, x: float | None, alpha: float) -> None:
+    """Move a [value, missing since] pair by one entry; the entry after a gap weighs more, by the gap's length."""
+    value, missing = average
+    if x is None:
+        average[1] = missing + 1
+    elif value is None:
+        average[:] = [x, 0]
+    else:
+        old = (1 - alpha) ** (missing + 1)
+        average[:] = [(old * value + alpha * x) / (old + alpha), 0]
 
 
-def _step(state: dict, bar, p: IndicatorParams) -> dict:
+def _step(series: dict, bar, p: IndicatorParams) -> dict:
     """Advance one ticker's state by one bar and return the bar's indicator values."""
-    close, high, low = float(bar.close), float(bar.high), float(bar.low)
-    volume = None if pd.isna(bar.volume) else float(bar.volume)
-    n = state["n"]
-    a_rsi = 1.0 / p.rsi_window
-    a_fast, a_slow = 2.0 / (p.macd_fast + 1), 2.0 / (p.macd_slow + 1)
-    if n == 0:
-        state.update(up=0.0, down=0.0, ema_fast=close, ema_slow=close, tr_sum=high - low, atr=0.0)
+    close, high, low, volume = (None if pd.isna(x) else float(x) for x in (bar.close, bar.high, bar.low, bar.volume))
+    prev, n = series["close"], series["n"]
+    diff = close - prev if close is not None and prev is not None else 0.0
+    _smooth(series["up"], max(diff, 0.0), 1.0 / p.rsi_window)
+    _smooth(series["down"], max(-diff, 0.0), 1.0 / p.rsi_window)
+    _smooth(series["fast"], close, 2.0 / (p.macd_fast + 1))
+    _smooth(series["slow"], close, 2.0 / (p.macd_slow + 1))
+
+    spans = [high - low] if high is not None and low is not None else []
+    spans += [abs(x - prev) for x in (high, low) if x is not None and prev is not None]
+    true_range = max(spans, default=None)
+    if n < p.atr_window:
+        series["first_ranges"] += [] if true_range is None else [true_range]
+        true_range = None
+        if n == p.atr_window - 1 and series["first_ranges"]:
+            series["atr"] = [sum(series["first_ranges"]) / len(series["first_ranges"]), 0]
+            series["first_ranges"] = []
     else:
-        prev = state["last_close"]
-        diff = close - prev
-        state["up"] += (max(diff, 0.0) - state["up"]) * a_rsi
-        state["down"] += (max(-diff, 0.0) - state["down"]) * a_rsi
-        state["ema_fast"] += (close - state["ema_fast"]) * a_fast
-        state["ema_slow"] += (close - state["ema_slow"]) * a_slow
-        tr = max(high - low, abs(high - prev), abs(low - prev))
-        if n < p.atr_window:
-            state["tr_sum"] += tr
-        else:
-            state["atr"] = (state["atr"] * (p.atr_window - 1) + tr) / p.atr_window
-    if n == p.atr_window - 1:
-        state["atr"] = state["tr_sum"] / p.atr_window
-    vols = (state["volumes"] + [volume])[-p.volume_window:]
-    state["volumes"] = vols
-    known = [v for v in vols if v is not None]
+        _smooth(series["atr"], true_range, 1.0 / p.atr_window)
+
+    series["volumes"] = (series["volumes"] + [volume])[-p.volume_window:]
+    known = [v for v in series["volumes"] if v is not None]
     mean = sum(known) / len(known) if known else None
-    ratio = volume / mean if volume is not None and mean else None
-    down = state["down"]
-    rsi = None
-    if n >= p.rsi_window - 1:
-        rsi = 100.0 if down == 0 else 100.0 - 100.0 / (1.0 + state["up"] / down)
-    macd = state["ema_fast"] - state["ema_slow"] if n >= p.macd_slow - 1 else None
-    atr = state["atr"] if n >= p.atr_window - 1 else 0.0
-    state["n"] = n + 1
-    state["last_close"] = close
-    state["last_date"] = str(bar.date)
-    return {"rsi_14": rsi, "macd": macd, "atr_14": atr, "vol_ratio_20d": ratio}
+    up, down, fast, slow = (series[k][0] for k in ("up", "down", "fast", "slow"))
+    series.update(n=n + 1, close=close)
+    return {"rsi_14": None if n < p.rsi_window - 1 else 100.0 if down == 0 else 100.0 - 100.0 / (1.0 + up / down),
+            "macd": fast - slow if n >= p.macd_slow - 1 and fast is not None else None,
+            "atr_14": series["atr"][0] if n >= p.atr_window - 1 else 0.0,
+            "vol_ratio_20d": volume / mean if volume is not None and mean else None}
 
 
 def _updater(p: IndicatorParams):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            (last_date, n, last_close, up, down, ema_fast, ema_slow, tr_sum, atr,
-             volumes) = state.get
-            st = dict(last_date=last_date, n=n, last_close=last_close, up=up, down=down,
-                      ema_fast=ema_fast, ema_slow=ema_slow, tr_sum=tr_sum, atr=atr,
-                      volumes=json.loads(volumes))
-        else:
-            st = dict(last_date=None, n=0, last_close=None, up=0.0, down=0.0, ema_fast=0.0,
-                      ema_slow=0.0, tr_sum=0.0, atr=0.0, volumes=[])
-        bars = pd.concat(list(batches), ignore_index=True)
+        last_date, series = state.get if state.exists else (None, json.dumps(NEW_SERIES))
+        series = json.loads(series)
         # arrival order: a bar older than what was already processed is ignored
-        bars = bars.sort_values(["landed_at", "date"], kind="mergesort")
+        bars = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "date"], kind="mergesort")
         rows = []
         for bar in bars.itertuples(index=False):
-            if pd.isna(bar.close) or pd.isna(bar.high) or pd.isna(bar.low):
-                continue
-            if st["last_date"] is not None and str(bar.date) <= st["last_date"]:
+            if pd.isna(bar.date) or last_date is not None and str(bar.date) <= last_date:
                 continue
-            values = _step(st, bar, p)
-            rows.append({"ticker": key[0], "date": bar.date, **values})
-        state.update((st["last_date"], st["n"], st["last_close"], st["up"], st["down"],
-                      st["ema_fast"], st["ema_slow"], st["tr_sum"], st["atr"],
-                      json.dumps(st["volumes"])))
+            last_date = str(bar.date)
+            values = _step(series, bar, p)
+            # an invalid bar counts in the series, as in the batch job, but is not written
+            if bar.close > 0 and bar.volume > 0:
+                rows.append({"ticker": key[0], "date": bar.date, **values})
+        state.update((last_date, json.dumps(series)))
         yield pd.DataFrame(rows, columns=["ticker", "date", "rsi_14", "macd", "atr_14",
                                           "vol_ratio_20d"])
 
@@ -105,7 +102,7 @@ def incremental_indicators(spark: SparkSession, landing_dir: str, sink_dir: str,
                            files_per_batch: int = 50) -> DataFrame:
     """Stream landed bars through the per-ticker state; return the newest row per ticker.
 
-    Every processed bar is appended to the sink with its indicator values;
+    Every processed valid bar is appended to the sink with its indicator values;
     the returned frame keeps each ticker's newest date.
     """
     bars = stream_table(spark, landing_dir, "bar_landing", max_files_per_trigger=files_per_batch)
