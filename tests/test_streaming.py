@@ -46,14 +46,18 @@ def test_stop_alert_fires_once_at_first_quote_below_stop(spark):
         [("AAA", q, 100.5, 99.5, 1, 1, q), ("AAA", q + dt.timedelta(minutes=1), 96.0, 96.0, 1, 1, q + dt.timedelta(minutes=1))],
         [("AAA", q + dt.timedelta(minutes=3), 94.6, 94.4, 1, 1, q + dt.timedelta(minutes=3)),
          ("BBB", q + dt.timedelta(minutes=3), 40.0, 40.0, 1, 1, q + dt.timedelta(minutes=3))],
-        [("AAA", q + dt.timedelta(minutes=2), 94.0, 0.0, 1, 1, q + dt.timedelta(minutes=30)),   # late
-         ("AAA", q + dt.timedelta(minutes=5), 90.0, 90.0, 1, 1, q + dt.timedelta(minutes=5))],
+        [("AAA", q + dt.timedelta(minutes=5), 90.0, 90.0, 1, 1, q + dt.timedelta(minutes=5)),
+         ("AAA", q + dt.timedelta(minutes=6), 89.0, 89.0, 1, 1, q + dt.timedelta(minutes=6))],
+        [("AAA", q + dt.timedelta(minutes=2), 94.0, 0.0, 1, 1, q + dt.timedelta(minutes=30))],   # late
     ]
     root, files = _landing_dir(spark, batches, QUOTE_TICKS)
     got = stop_alerts(spark, files, positions, orders, os.path.join(root, "alerts"),
                       os.path.join(root, "ckpt"), files_per_batch=1).collect()
     assert [(r.ticker, r.stop_price, r.quoted_at, r.mid) for r in got] == \
         [("AAA", 95.0, q + dt.timedelta(minutes=2), 94.0)]
+    # one alert, and its correction by the late quote; quotes further below the stop add none
+    written = spark.read.parquet(os.path.join(root, "alerts"))
+    assert sorted(r.mid for r in written.collect()) == [94.0, 94.5]
 
 
 def test_fundamentals_stream_keeps_first_arrival_across_batches(spark):
