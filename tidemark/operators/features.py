@@ -36,3 +36,10 @@ def latest_features(price_bars: DataFrame, as_of, lookback: int = 5) -> DataFram
     return rows.select(
         "ticker", "l.date", *[F.col(f"l.{c}").alias(c) for c in VALUE_COLUMNS],
         momentum(F.col("l.close"), F.col("__prior")).alias("price_change_5d"))
+
+
+def feature_series(price_bars: DataFrame, lookback: int = 5) -> DataFrame:
+    """Every warm row with the momentum that ``latest_features`` gives when run for its date."""
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    warm = price_bars.filter(F.col("rsi_14").isNotNull())
+    return warm.withColumn("price_change_5d", momentum(F.col("close"), F.lag("close", lookback).over(by_date)))

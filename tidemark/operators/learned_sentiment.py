@@ -55,9 +55,13 @@ def _words(df: DataFrame) -> DataFrame:
     return df.withColumn("__words", word_set(joined_text(F.col("headline"), F.col("summary"))))
 
 
-def train_sentiment_model(labeled: DataFrame, features: int = 1 << 18,
-                          reg: float = 0.02, iterations: int = 30) -> PipelineModel:
-    """Fit hashed word counts -> IDF -> multinomial logistic regression on ``label``."""
+def train_sentiment_model(labeled: DataFrame, features: int = 1 << 18, reg: float = 0.02,
+                          iterations: int = 30, weight: str | None = None) -> PipelineModel:
+    """Fit hashed word counts -> IDF -> multinomial logistic regression on ``label``.
+
+    ``weight`` names a column that says how much each row counts.
+    """
+    weighted = {"weightCol": weight} if weight else {}
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="__y", stringOrderType="alphabetAsc",
                       handleInvalid="skip"),
@@ -65,7 +69,7 @@ def train_sentiment_model(labeled: DataFrame, features: int = 1 << 18,
         IDF(inputCol="__tf", outputCol="__x"),
         LogisticRegression(featuresCol="__x", labelCol="__y", family="multinomial",
                            regParam=reg, maxIter=iterations, predictionCol="__pred",
-                           probabilityCol="__prob", rawPredictionCol="__raw"),
+                           probabilityCol="__prob", rawPredictionCol="__raw", **weighted),
     ])
     return pipeline.fit(_words(labeled))
 

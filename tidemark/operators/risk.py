@@ -45,8 +45,9 @@ def position_size(df: DataFrame, pv: Column, price: Column, atr: Column, modifie
                                F.round(price - p.stop_atr_multiple * atr, 2))))
 
 
-def _check_reason(qty: Column, open_count: Column, held: Column, ticker: Column,
-                  share: Column, p: RiskParams) -> Column:
+def check_reason(qty: Column, open_count: Column, held: Column, ticker: Column,
+                 share: Column, p: RiskParams) -> Column:
+    """The first pre-trade rule that a sized trade breaks, or NULL."""
     return (F.when(qty <= 0, F.lit("qty is zero"))
             .when(open_count >= p.max_positions, F.lit("max positions reached"))
             .when(held, F.concat(F.lit("already holding "), ticker))
@@ -68,7 +69,7 @@ def pre_trade(sized: DataFrame, held: DataFrame, pv: Column,
     snap, n_open = _open_count(held)
     rows = sized.join(snap.withColumn("__held", F.lit(True)), "ticker", "left")
     share = F.col("qty") * F.col("price") / pv
-    reason = _check_reason(F.col("qty"), F.lit(n_open), F.coalesce(F.col("__held"), F.lit(False)),
+    reason = check_reason(F.col("qty"), F.lit(n_open), F.coalesce(F.col("__held"), F.lit(False)),
                            F.col("ticker"), share, p)
     return (rows.withColumn("reason", reason)
             .withColumn("allowed", F.col("reason").isNull())
@@ -108,7 +109,7 @@ def sequential_pre_trade(sized: DataFrame, held: DataFrame, pv: Column,
                                                & (F.lit(row["id"]) < F.col("id")))
         prior = prior + F.when(before, 1).otherwise(0)
         taken = taken | (before & (F.col("ticker") == F.lit(row["ticker"])))
-    reason = _check_reason(F.col("qty"), F.lit(n_open) + prior, F.col("__held") | taken,
+    reason = check_reason(F.col("qty"), F.lit(n_open) + prior, F.col("__held") | taken,
                            F.col("ticker"), share, p)
     return (rows.withColumn("reason", reason).withColumn("allowed", F.col("reason").isNull())
             .drop("__held"))
@@ -116,7 +117,12 @@ def sequential_pre_trade(sized: DataFrame, held: DataFrame, pv: Column,
 
 def loss_halt(equity: DataFrame, p: RiskParams = RiskParams()) -> DataFrame:
     """Per snapshot: daily loss against the start-of-day value, drawdown from the running
-    peak, and whether trading halts.
+    peak, and whether trading halts."""
+    return account_halts(equity, p).drop("portfolio_value")
+
+
+def account_halts(equity: DataFrame, p: RiskParams = RiskParams()) -> DataFrame:
+    """``loss_halt`` with each snapshot's portfolio_value.
 
     The running peak is computed in day blocks: the peak of all earlier days
     (a per-account series with one row per day) combined with the running
@@ -142,5 +148,5 @@ def loss_halt(equity: DataFrame, p: RiskParams = RiskParams()) -> DataFrame:
               .when(F.col("drawdown") <= p.drawdown_limit, F.lit("drawdown")))
     return (rows.withColumn("daily", daily).withColumn("drawdown", drawdown)
             .withColumn("reason", reason)
-            .select("account_id", "snapshot_at", "daily", "drawdown",
+            .select("account_id", "snapshot_at", "portfolio_value", "daily", "drawdown",
                     F.col("reason").isNotNull().alias("halted"), "reason"))

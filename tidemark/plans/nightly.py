@@ -148,6 +148,36 @@ def screen_tier2(spark: SparkSession, tables_dir: str, as_of=None,
     return tier2_screen(features, as_of, params)
 
 
+def market_caps(landed: DataFrame) -> DataFrame:
+    """Market capitalisation per ticker and session: the latest landing counts, and nothing where that is NULL or 0."""
+    last = landed.filter(F.col("ticker").isNotNull()).groupBy("ticker", "date").agg(
+        F.max(F.struct("landed_at", "market_cap")).alias("m"))
+    return last.select("ticker", "date", F.col("m.market_cap").alias("market_cap")).filter(F.col("market_cap") != 0)
+
+
+def liquidity_screen(spark: SparkSession, tables_dir: str, as_of=None, min_avg_volume: float = 1_000_000,
+                     min_market_cap: int = 2_000_000_000, params: ScreenParams = ScreenParams()) -> DataFrame:
+    """Momentum candidates among large companies whose shares trade briskly.
+
+    Volume is judged by its 20-day mean, not by the day's own, and size by the newest market
+    capitalisation known for the feature row's date.  A missing value fails its rule.
+    """
+    tables = Tables(spark, tables_dir)
+    as_of = resolve_as_of(tables.bar_landing, "date", as_of)
+    rsi = F.col("rsi_14")
+    moved = (latest_features(build_price_bars(tables.bar_landing), as_of)
+             .withColumn("avg_volume_20d", F.try_divide("volume", "vol_ratio_20d"))
+             .filter(((rsi < params.rsi_low) | (rsi > params.rsi_high))
+                     & (F.abs("price_change_5d") > params.min_abs_change)
+                     & (F.col("avg_volume_20d") > min_avg_volume)))
+    caps = market_caps(tables.market_cap_landing).withColumnRenamed("date", "cap_date")
+    sizes = (caps.join(moved.select("ticker", "date"), "ticker").filter(F.col("cap_date") <= F.col("date"))
+             .groupBy("ticker").agg(F.max_by("market_cap", "cap_date").alias("market_cap")))
+    return (moved.join(sizes, "ticker").filter(F.col("market_cap") > min_market_cap)
+            .select("ticker", F.lit(as_of.isoformat()).cast("date").alias("screen_date"), "rsi_14",
+                    "price_change_5d", "avg_volume_20d", "market_cap"))
+
+
 def universe_from_bars(price_bars: DataFrame) -> DataFrame:
     """Distinct tickers that have published bars."""
     return price_bars.select("ticker").distinct()

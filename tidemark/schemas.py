@@ -63,6 +63,10 @@ QUOTE_TICKS = (
     "bid_size BIGINT, received_at TIMESTAMP"
 )
 
+MARKET_CAP_LANDING = "ticker STRING, date DATE, market_cap BIGINT, landed_at TIMESTAMP"
+
+SENTIMENT_LABELS = "text_id BIGINT, text STRING, label STRING, agreement DOUBLE"
+
 LANDED = {
     "bar_landing": BAR_LANDING,
     "news_landing": NEWS_LANDING,
@@ -76,6 +80,8 @@ LANDED = {
     "model_responses": MODEL_RESPONSES,
     "account_equity": ACCOUNT_EQUITY,
     "quote_ticks": QUOTE_TICKS,
+    "market_cap_landing": MARKET_CAP_LANDING,
+    "sentiment_labels": SENTIMENT_LABELS,
 }
 
 # Published tables.

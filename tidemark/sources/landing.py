@@ -26,6 +26,12 @@ def read_landing_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).json(path)
 
 
+def read_landing_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``read_landing_json`` with one more column, ``line``: the text of a line that does not fit the schema, else NULL."""
+    return (spark.read.schema(f"{schemas.LANDED[name]}, line STRING")
+            .option("columnNameOfCorruptRecord", "line").json(path))
+
+
 def stream_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a folder of landing files as a stream with the declared schema.
