@@ -18,6 +18,7 @@ PAGES = {
     8: ("http://d.org", "plain text &lt;3", "plain text <3"),
     9: ("http://e.org", "<article><!-- note --><p>" + "long " * 50_000, ("long " * 50_000).strip()),
     10: ("http://a.org/3", "<body><main><p>No article element here, but words.</p></main>", "No article element here, but words."),
+    11: ("http://f.org", "<div class='box'>" * 20_000 + "Deep down." + "</span>" * 20_000, "Deep down."),
 }
 
 

@@ -106,7 +106,7 @@ class LanguageModel:
 def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from (text, lang) rows; those without a label or a letter are left out.
 
-    About ``rows_per_language`` texts of each language, chosen by a hash of the text, are used.
+    At most about ``rows_per_language`` different texts of each language, chosen by a hash of the text, are used.
     Only their frequencies, some 8 KB a text, reach the driver, for one pair of classes at a time.
     """
     checkpoint_dir(labelled.sparkSession)
@@ -120,7 +120,8 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
     def frequencies(texts: pd.Series) -> pd.Series:
         return texts.map(gram_frequencies)
 
-    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # copies share a hash, so a text with very many of them would come in full
+    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "text"])
             .select("lang", frequencies("text").alias("f")).where(F.exists("f", lambda x: x > 0)).checkpoint())
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
     found: dict[str, list[str]] = {}

@@ -2,13 +2,15 @@
 
 Every page's containers are scored by the running text that they hold.  Pages of one host
 are built alike, so the scores are added up per host and generalised path (tags with their
-classes, digits left out), and each page is read again with its host's winning path.
+classes, digits left out; kept as a digest), and each page is read again with its host's winning path.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import md5
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,6 +41,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, int]] = []  # tag, path, left out, number of the innermost container
+        self.open_tags: Counter[str] = Counter()
         self.containers: list[str] = ["html"]  # their paths by number
         self.parent: list[int] = [-1]
         self.blocks: list[tuple[int, str, int]] = []  # innermost container, text, characters in links
@@ -68,20 +71,24 @@ class _Blocks(HTMLParser):
         if tag in CONTAINERS and not out:
             classes = " ".join(v or "" for k, v in attrs if k == "class").lower()
             path = f"{path}>{tag}" + "".join(sorted({"." + c for c in re.sub(r"\d+", "", classes).split()}))
+            path = md5(path.encode("utf-8", "replace")).hexdigest()  # of one length, however deep the nesting
             self.containers.append(path)
             self.parent.append(container)
             container = len(self.containers) - 1
         self.open.append((tag, path, out, container))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        if any(o[0] == tag for o in self.open):
+        if self.open_tags[tag]:
             self.close(tag)
 
     def close(self, tag: str) -> None:
-        while self.open.pop()[0] != tag:
-            pass
+        closed = ""
+        while closed != tag:
+            closed = self.open.pop()[0]
+            self.open_tags[closed] -= 1
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][2]):
