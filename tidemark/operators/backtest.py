@@ -48,7 +48,8 @@ def backtest(signals: DataFrame, stop_multiple: float = 2.0) -> DataFrame:
     columns = [c.split()[0] for c in TRADES.split(", ")]
 
     def trades_of(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_walk(rows, stop_multiple), columns=columns)
+        # as objects, a ticker's exit dates can all be missing
+        return pd.DataFrame(_walk(rows, stop_multiple), columns=columns, dtype=object)
 
     price = F.when(F.col("open") > 0, F.col("open")).otherwise(F.col("close"))
     return (signals.select("ticker", "date", price.alias("price"), "low", "atr_14", "quant_action")
