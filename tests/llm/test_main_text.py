@@ -7,6 +7,9 @@ from tidemark.llm.main_text import main_text
 SIDE = '<nav><a href="/">Home</a></nav><div class="ad">Buy this now, a very long advert text that goes on.</div>'
 STORY = "<h1>A &amp; B</h1><p>First   words\nof the <b>story</b>, long enough to count.<p>Second part&#8217;s text.<br>More of it."
 WANT = "A & B\nFirst words of the story, long enough to count.\nSecond part’s text. More of it."
+LONG = "A sentence of the article that goes on for a while. " * 9
+SECTIONS = f"<section class='intro'><p>{LONG}</section><section class='more'><h2>More</h2><p>{LONG * 3}</section>"
+PARTS = f"{LONG.strip()}\nMore\n{(LONG * 3).strip()}"
 PAGES = {
     1: ("http://a.org/1", f"<html><head><title>T</title><script>x='</p>'</script></head><body>{SIDE}<article>{STORY}</article><footer>&copy; us</footer></body></html>", WANT),
     2: ("http://a.org/2", f"<body>{SIDE}<article>Short.</article><div class='widget'>{'Other words here. ' * 50}</div>", "Short."),
@@ -19,6 +22,10 @@ PAGES = {
     9: ("http://e.org", "<article><!-- note --><p>" + "long " * 50_000, ("long " * 50_000).strip()),
     10: ("http://a.org/3", "<body><main><p>No article element here, but words.</p></main>", "No article element here, but words."),
     11: ("http://f.org", "<div class='box'>" * 20_000 + "Deep down." + "</span>" * 20_000, "Deep down."),
+    12: ("http://g.org", f"<body>{SIDE}<article><h1>Title</h1><p>Lead</p><div class='body'><p>{LONG}</div></article><div>&copy; us</div>", f"Title\nLead\n{LONG.strip()}"),
+    13: ("http://h.org", f"<body>{SIDE}<article>{SECTIONS}</article>", PARTS),
+    14: ("http://i.org", f"<body><div class='page'><ul><li><a href='/'>Home</a><li><a href='/n'>News</a></ul><div class='post'>{SECTIONS}</div></div><div>&copy; us</div>", PARTS),
+    15: ("http://j.org", f"<body><main><h1>Title</h1><div class='body'><p>{LONG}</div></main><div>{LONG}</div>", f"Title\n{LONG.strip()}"),
 }
 
 

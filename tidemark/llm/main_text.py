@@ -2,7 +2,9 @@
 
 Every page's containers are scored by the running text that they hold.  Pages of one host
 are built alike, so the scores are added up per host and generalised path (tags with their
-classes, digits left out; kept as a digest), and each page is read again with its host's winning path.
+classes, digits left out; kept as a digest).  The winning path is then widened to the containers
+around it that add more running text, such as a title, a lead or further sections, and each page is
+read with its host's widened path.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "b
               "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
               "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+SENTENCE = 40  # characters; shorter blocks around the main container are labels and notices unless they are headings
 
 
 class _Blocks(HTMLParser):
@@ -43,14 +47,18 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, str, bool, int]] = []  # tag, path, left out, number of the innermost container
         self.open_tags: Counter[str] = Counter()
         self.containers: list[str] = ["html"]  # their paths by number
+        self.tags: list[str] = ["html"]
         self.parent: list[int] = [-1]
         self.blocks: list[tuple[int, str, int]] = []  # innermost container, text, characters in links
+        self.headings: set[int] = set()  # numbers of the blocks that are headings
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
+            if next((o[0] for o in reversed(self.open) if o[0] not in INLINE), "") in HEADINGS:
+                self.headings.add(len(self.blocks))
             self.blocks.append((self.open[-1][3] if self.open else 0, text, self.linked))
         self.parts, self.linked = [], 0
 
@@ -73,6 +81,7 @@ class _Blocks(HTMLParser):
             path = f"{path}>{tag}" + "".join(sorted({"." + c for c in re.sub(r"\d+", "", classes).split()}))
             path = md5(path.encode("utf-8", "replace")).hexdigest()  # of one length, however deep the nesting
             self.containers.append(path)
+            self.tags.append(tag)
             self.parent.append(container)
             container = len(self.containers) - 1
         self.open.append((tag, path, out, container))
@@ -120,12 +129,49 @@ def container_scores(html: str) -> dict[str, float]:
     return {p: s for p, s in out.items() if s > 0}
 
 
+def levels_around(page: _Blocks, path: str) -> list[tuple[int, str, bool, int]]:
+    """The container path and those around it: depth, path, whether the text reaches at least so far, and running text added.
+
+    That is an enclosing article or, without one, an enclosing main element; nothing outside a main element counts.
+    """
+    if path not in page.containers:
+        return []
+    chain = [page.containers.index(path)]
+    while page.parent[chain[-1]] >= 0:
+        chain.append(page.parent[chain[-1]])
+    tags = [page.tags[k] for k in chain]
+    if "main" in tags:
+        chain = chain[:len(tags) - tags[::-1].index("main")]
+    least = "article" if "article" in tags else "main"
+    place = {page.containers[k]: i for i, k in enumerate(chain)}
+    nearest: list[int | None] = []  # for each container, the innermost one of the chain that it lies in
+    for own, parent in zip(page.containers, page.parent):
+        around = nearest[parent] if parent >= 0 else None
+        nearest.append(0 if around == 0 else place.get(own, around))
+    added: Counter[int] = Counter()
+    for k, (container, text, linked) in enumerate(page.blocks):
+        if nearest[container]:
+            added[nearest[container]] += len(text) - 2 * linked if k in page.headings or len(text) >= SENTENCE else -len(text)
+    return [(len(tags) - i, page.containers[k], tags[i] == least, added[i]) for i, k in enumerate(chain)
+            if i == 0 or i in added or tags[i] == least]
+
+
+def widened(levels: list[tuple[int, str, bool, int]]) -> str:
+    """The outermost container path up to which the levels add more running text than other text."""
+    path, gain = "", 0
+    for _, outer, least, added in sorted(levels, reverse=True):
+        gain += added
+        if not path or least or gain > 0:
+            path, gain = outer, 0
+    return path
+
+
 def text_at(html: str, path: str | None) -> str:
-    """Blocks within a container path, one a line; the page's own best container where it lacks the path."""
+    """Blocks within a container path, one a line; the page's own best container, widened, where it lacks the path."""
     page = _parsed(html)
     if path not in page.containers:
         scores = container_scores(html)
-        path = max(scores, key=lambda p: (scores[p], p)) if scores else "html"
+        path = widened(levels_around(page, max(scores, key=lambda p: (scores[p], p)))) if scores else "html"
     inside = [False] * len(page.containers)
     for k, own in enumerate(page.containers):
         inside[k] = own == path or (page.parent[k] >= 0 and inside[page.parent[k]])
@@ -144,6 +190,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     scores = pages.where("html is not null and host <> ''").select("host", "html").mapInArrow(_scored, "host string, path string, score double")
     winners = (scores.groupBy("host", "path").agg(F.sum("score").alias("score"))
                .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")).checkpoint())
+    levels = pages.where("html is not null").join(counted(winners, 100_000), "host").select("host", "html", "path").mapInArrow(
+        _levels, "host string, depth int, path string, least boolean, added long")
+    winners = (levels.groupBy("host", "depth", "path", "least").agg(F.sum("added").alias("added"))
+               .groupBy("host").agg(F.collect_list(F.struct("depth", "path", "least", "added")).alias("levels"))
+               .mapInArrow(_widened, "host string, path string").checkpoint())
     return pages.join(counted(winners, 100_000), "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         _extracted, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
@@ -158,6 +209,22 @@ def _scored(batches) -> Iterator[pa.RecordBatch]:
                                          pa.schema([("host", pa.string()), ("path", pa.string()), ("score", pa.float64())]))
 
 
+def _levels(batches) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("host", pa.string()), ("depth", pa.int32()), ("path", pa.string()), ("least", pa.bool_()), ("added", pa.int64())])
+    for batch in slices(batches, "html"):
+        total: Counter[tuple[str, int, str, bool]] = Counter()
+        for row in batch.to_pylist():
+            for depth, path, least, added in levels_around(_parsed(row["html"]), row["path"]):
+                total[row["host"], depth, path, least] += added
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*level, added))) for level, added in total.items()], schema)
+
+
+def _widened(batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = [widened([tuple(level.values()) for level in levels]) for levels in batch.column("levels").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], ["host", "path"])
+
+
 def _extracted(batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         texts = [text_at(html or "", path) for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist())]
