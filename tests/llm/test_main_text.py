@@ -26,6 +26,8 @@ PAGES = {
     13: ("http://h.org", f"<body>{SIDE}<article>{SECTIONS}</article>", PARTS),
     14: ("http://i.org", f"<body><div class='page'><ul><li><a href='/'>Home</a><li><a href='/n'>News</a></ul><div class='post'>{SECTIONS}</div></div><div>&copy; us</div>", PARTS),
     15: ("http://j.org", f"<body><main><h1>Title</h1><div class='body'><p>{LONG}</div></main><div>{LONG}</div>", f"Title\n{LONG.strip()}"),
+    16: ("http://k.org", "<article><pre><code>x = 1 <span class='hljs-comment'># one</span> <span class='token comment'># more</span></code></pre><div class='comment'>Nice!</div></article>",
+         "x = 1 # one # more"),
 }
 
 

@@ -30,10 +30,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 # Elements that never hold article text.
 LEFT_OUT = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "iframe", "math", "menu", "nav", "noscript", "object",
             "script", "select", "style", "svg", "template", "textarea", "title"}
-# Words in a class, id or role that mark menus, notices, adverts, side matter and readers' comments.
+# Words in a class, id or role that mark menus, notices, adverts, side matter and readers' comments.  They count only on
+# blocks: inline tags use the same words for other things, such as comments in highlighted code.
 SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
               "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
               "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+NO_SIDE = INLINE | {"html", "body", "article", "main"}
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SENTENCE = 40  # characters; shorter blocks around the main container are labels and notices unless they are headings
@@ -75,7 +77,7 @@ class _Blocks(HTMLParser):
                 self.close(around)
         _, path, out, container = self.open[-1] if self.open else ("", "html", False, 0)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        out = out or tag in LEFT_OUT or (tag not in ("html", "body", "article", "main") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
+        out = out or tag in LEFT_OUT or (tag not in NO_SIDE and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
         if tag in CONTAINERS and not out:
             classes = " ".join(v or "" for k, v in attrs if k == "class").lower()
             path = f"{path}>{tag}" + "".join(sorted({"." + c for c in re.sub(r"\d+", "", classes).split()}))
