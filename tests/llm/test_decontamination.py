@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from tidemark.llm.decontamination import benchmark_overlaps
+import pytest
+
+from tidemark.llm.decontamination import benchmark_overlaps, masks
 
 
 def test_passages_with_replaced_words(spark):
@@ -30,3 +33,26 @@ def test_passages_with_replaced_words(spark):
     assert set(got) == {(i, k) for i, k in want.items()}
     assert all(n >= len(items[k]) - len(items[k]) // 15 for (_, k), n in got.items())
     assert benchmark_overlaps(tables[0], tables[1].limit(0)).collect() == [] == benchmark_overlaps(tables[0].limit(0), tables[1]).collect()
+
+
+@pytest.mark.parametrize("window, matching", [(15, 12), (10, 7), (8, 8), (6, 1)])
+def test_masks_fit_between_any_replaced_words(window, matching):
+    for width in range(1, window + 1):
+        places = [{at + k for k, c in enumerate(mask) if c == "1"} for mask in masks(width, window, matching) for at in range(width - len(mask) + 1)]
+        most = max(n for n in range(width + 1) if (width - n) * window >= width * matching)
+        for replaced in combinations(range(width), most):
+            assert any(place.isdisjoint(replaced) for place in places), (width, replaced)
+
+
+def test_every_allowed_replacement_is_found(spark):
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (1, 2, 4, 5, 7, 10, 15)}
+    docs, want = [], set()
+    for n, item in items.items():
+        for replaced in combinations(range(n), n // 5):
+            want.add((len(docs), n, n - len(replaced)))
+            docs.append((len(docs), " ".join(["before", *("other" if k in replaced else w for k, w in enumerate(item)), "after"])))
+        # one more replaced word is too many
+        docs.append((len(docs), " ".join("other" if k <= n // 5 else w for k, w in enumerate(item))))
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == want
