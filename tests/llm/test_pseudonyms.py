@@ -41,6 +41,16 @@ def test_formats_and_links(spark):
     assert got[103].text.startswith("word word") and got[103].n_replaced == 1
 
 
+def test_secrets_of_letters_only(spark):
+    secrets = ["AKIA" + "QWERTZUIOPASDFGH", "ASIA" + "QWERTZUIOPASDFGH", "sk-" + "abcdefgh" * 3, "pk_" + "abcdefgh" * 3, "ghp_" + "Abcdefgh" * 3,
+               "gho_" + "Abcdefgh" * 3, "xoxb-" + "abcdefgh" * 3, "abcdefab" * 4, "ABCDEFAB" * 4]
+    rows = [(2 * i + k, f"{s} {end}") for i, s in enumerate(secrets) for k, end in enumerate(("alone", "in 7 words"))]
+    got = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, secret in enumerate(secrets):
+        alone, other = got[2 * i], got[2 * i + 1]
+        assert alone.n_replaced == 1 and secret not in alone.text and alone.text.split()[0] == other.text.split()[0], secret
+
+
 def test_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert {r[0] for r in numbers.select(permuted_digits(F.col("d"), "key", "t")).collect()} == {f"{i:03}" for i in range(1000)}

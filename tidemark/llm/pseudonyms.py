@@ -106,8 +106,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     pieces = F.split(text, ANY, -1)
     joined = F.array_join(F.zip_with(pieces, F.transform("found", lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.when(F.size("found") > 0, joined).otherwise(text)
-    # most texts have no digit and no @, and need no search
-    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    # most texts have no digit, no @ and no secret of letters only, and need no search for the rest
+    found = F.when(F.col("text").rlike(f"[0-9@]|{SECRET}"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     return docs.select(F.struct("*").alias("row"), found.alias("found")).select(
         *[(changed if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_replaced"],
         F.size("found").cast("long").alias("n_replaced"))
