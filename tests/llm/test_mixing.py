@@ -40,3 +40,12 @@ def test_selection_meets_budgets(spark):
     again = {r.doc_id: r.copies for r in mix_sources(docs.repartition(7), weights, 0.3, 3, 5, {"small": "x"}).collect()}
     assert again == {i: r.copies for i, r in got.items()}
     assert mix_sources(docs.limit(0), weights).collect() == []
+
+
+def test_everything_is_used_in_full(spark):
+    # 49 * (n / 49) is a hair below n for the tokens of 116 such documents
+    for sizes, weights in (((7, 11, 13), (0.6, 0.3, 0.1)), ((59, 83, 97), (0.6, 0.3, 0.1)), ((116, 1, 1), (49.0, 1.0, 1.0))):
+        rows = [(1000 * k + i, "w " * (1 + i % 7), "en", "abc"[k], 0, "") for k, n in enumerate(sizes) for i in range(n)]
+        got = mix_sources(spark.createDataFrame(rows, SCHEMA), {(s,): w for s, w in zip("abc", weights)}, share=1, max_epochs=1,
+                          domains={s: s for s in "abc"}).collect()
+        assert {r.doc_id: r.copies for r in got} == {r[0]: 1 for r in rows}, sizes

@@ -68,9 +68,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[tuple[str, ...], float], share
     narrow = keyed.select(*LEVELS, "doc_id", "mix_tokens").checkpoint()
     sizes = narrow.groupBy(*LEVELS).agg(F.sum("mix_tokens").alias("n_tokens")).checkpoint()
     budget = (sizes.agg(F.sum("n_tokens")).first()[0] or 0) * share
-    leaves = source_budgets(sizes, weights, budget, max_epochs).select(
-        *LEVELS, F.floor(F.col("budget") / F.col("n_tokens") + 1e-9).alias("epochs"),
-        (F.col("budget") - F.floor(F.col("budget") / F.col("n_tokens") + 1e-9) * F.col("n_tokens")).alias("rest")).checkpoint()
+    # rounded, as sums of shares can end a hair below a full number of epochs
+    leaves = source_budgets(sizes, weights, budget, max_epochs).withColumn("budget", F.round("budget", 3)).withColumn(
+        "epochs", F.floor(F.col("budget") / F.col("n_tokens") + 1e-9)).select(
+        *LEVELS, "epochs", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("n_tokens")).alias("rest")).checkpoint()
     leaves = counted(leaves)
 
     # the last epoch ends at some place in its order: find the part of the order, then the place within it
@@ -82,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[tuple[str, ...], float], share
     upto = F.sum("mix_tokens").over(Window.partitionBy(*LEVELS).orderBy("place", "doc_id"))
     over = placed.join(last, [*LEVELS, "part"]).withColumn("upto", F.col("before") + upto).where("upto > rest")
     ends = over.groupBy(*LEVELS).agg(F.min(F.struct("place", "doc_id")).alias("end")).checkpoint()
-    taken = F.struct(F.col("place"), F.col("doc_id")) < F.col("end")
-    chosen = keyed.join(leaves, LEVELS).join(counted(ends), LEVELS).withColumn("place", place).withColumn(
+    taken = F.coalesce(F.struct(F.col("place"), F.col("doc_id")) < F.col("end"), F.lit(False))
+    chosen = keyed.join(leaves, LEVELS).join(counted(ends), LEVELS, "left").withColumn("place", place).withColumn(
         "copies", F.col("epochs") + taken.cast("long")).where("copies > 0")
     return chosen.select("row.*", F.col("domain_key").alias("domain"), F.col("mix_tokens").alias("n_tokens"), "copies")
