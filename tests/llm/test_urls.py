@@ -39,3 +39,21 @@ def test_links_of_pages(spark):
         ("http://a.org/3", '<link rel="stylesheet" href="/s.css">'), ("http://a.org/4", None), (None, '<link rel="canonical" href="/5">')],
         "url string, html string")
     assert sorted(map(tuple, page_links(pages).collect())) == [("http://a.org/1", "http://a.org/2?a=1&b=2"), ("http://a.org/1", "https://b.org/x")]
+
+
+def test_relative_links(spark):
+    targets = {
+        "es/1.html": "http://a.org/x/es/1.html", "page.html": "http://a.org/x/page.html", "?id=3": "http://a.org/x/y?id=3", "#top": "http://A.org/x/y?q=/z/",
+        "../es/": "http://a.org/es/", "./1": "http://a.org/x/1", "../../..": "http://a.org/", "/b/./c/../d?e=../f": "http://a.org/b/d?e=../f",
+        "go?to=http://b.org/": "http://a.org/x/go?to=http://b.org/", "//b.org/1": "http://b.org/1", "https://b.org/../1": "https://b.org/../1",
+        "mailto:a@b.org": "mailto:a@b.org", "/": "http://a.org/",
+    }
+    pages = spark.createDataFrame([("http://A.org/x/y?q=/z/", f'<link rel="canonical" href="{t}">') for t in targets]
+                                  + [("http://c.org", '<meta http-equiv="refresh" content="0; url=es/1.html">')], "url string, html string")
+    assert sorted(r.target for r in page_links(pages).collect()) == sorted([*targets.values(), "http://c.org/es/1.html"])
+
+
+def test_relative_link_to_a_blocked_path(spark):
+    pages = spark.createDataFrame([(1, "http://x.net/", '<meta http-equiv="refresh" content="0; url=es/1.html">'), (2, "http://x.net/de", "")],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, RULES, page_links(pages)).collect()} == {1: "block", 2: "allow"}

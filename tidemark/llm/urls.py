@@ -28,19 +28,33 @@ def page_address(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(url_host(url), rest))
 
 
+def completed(target: Column, url: Column) -> Column:
+    """The full address of a link target on the page at ``url``; one with a scheme of its own stays as it is."""
+    own, path = F.concat(F.lit("http://"), url_host(url)), F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)?", 1))
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # . stands for the folder itself and .. for the one around it
+    parts = F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("#"), url).when(target.startswith("?"), F.concat(own, url_path(url), target))
+            .otherwise(F.concat(own, F.lit("/"), F.array_join(kept, "/"), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target): the canonical address that a page names and the one that it redirects to.
 
-    ``pages`` has url and html.  Relative addresses are taken to be on the page's own host.
+    ``pages`` has url and html.  Relative addresses are taken to be on the page's own host,
+    and those without a leading slash in the folder of its path.
     """
     link = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'>\s]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'>\s]+)"
     found = pages.where("url is not null and html is not null").select(
         "url", F.explode(F.array(*[F.regexp_extract("html", p, 1) for p in (link, refresh)])).alias("target")).where("target <> ''")
     target = F.regexp_replace("target", "&amp;", "&")
-    own = F.concat(F.lit("http://"), url_host(F.col("url")))
-    return found.select("url", F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-                        .when(target.startswith("/"), F.concat(own, target)).otherwise(target).alias("target"))
+    return found.select("url", completed(target, F.col("url")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFrame, links: DataFrame) -> DataFrame:
