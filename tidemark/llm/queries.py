@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.clusters import cluster_vectors
 from tidemark.llm.decontamination import benchmark_overlaps
 from tidemark.llm.language import held_out, predict_language, train
 from tidemark.llm.main_text import main_text
@@ -85,3 +86,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that every document loses to passages of 35 words found elsewhere, and a digest of the rest."""
     return repeat_digests(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components, among 40 that are refined five times."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, scale=256, seed=2)
