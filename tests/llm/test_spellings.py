@@ -36,7 +36,7 @@ def test_both_directions_find_each_pair_once(letters, sizes):
 def test_long_runs_of_one_letter():
     words = ["x" * 3000, "x" * 3001, "x" * 1500 + "y" + "x" * 1499]
     got = one_letter_apart(words, words, False) + one_letter_apart(words, words, True)
-    assert sorted(got) == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
+    assert sorted(got) == [(0, 1), (0, 2), (1, 0), (2, 0)]
 
 
 def test_near_words_across_tasks(spark):
