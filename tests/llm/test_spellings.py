@@ -6,11 +6,18 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidemark.llm.spellings import near_words, one_letter_apart, spelling_variants
 
 
+def both_directions(words: list[str], searches: list[str]) -> list[tuple[int, int]]:
+    times = len(searches)
+    longer = np.repeat([-1, 0, 1], times)
+    return sorted((i % times, j) for end in (False, True) for i, j in one_letter_apart(words, searches * 3, longer, end))
+
+
 def apart(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced character turns a into b."""
     if len(a) > len(b):
@@ -29,14 +36,12 @@ def some_words(count: int, letters: str, sizes: tuple[int, int], seed: int) -> l
 def test_both_directions_find_each_pair_once(letters, sizes):
     words = some_words(300, letters, sizes, 1)
     searches = words + ["zzzzz", "az" * 4]
-    got = one_letter_apart(words, searches, False) + one_letter_apart(words, searches, True)
-    assert sorted(got) == [(i, j) for i, a in enumerate(searches) for j, b in enumerate(words) if apart(a, b)]
+    assert both_directions(words, searches) == [(i, j) for i, a in enumerate(searches) for j, b in enumerate(words) if apart(a, b)]
 
 
 def test_long_runs_of_one_letter():
     words = ["x" * 3000, "x" * 3001, "x" * 1500 + "y" + "x" * 1499]
-    got = one_letter_apart(words, words, False) + one_letter_apart(words, words, True)
-    assert sorted(got) == [(0, 1), (0, 2), (1, 0), (2, 0)]
+    assert both_directions(words, words) == [(0, 1), (0, 2), (1, 0), (2, 0)]
 
 
 def test_near_words_across_tasks(spark):

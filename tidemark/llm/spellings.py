@@ -25,9 +25,9 @@ from tidemark.llm.joins import counted
 from tidemark.llm.words import slices
 from tidemark.session import checkpoint_dir
 
-ROWS_PER_TASK = 300_000  # words and searches of one task, some 200 MB
-SEARCHES_AT_ONCE = 4096
-WORDS_REMEMBERED = 200_000
+ROWS_PER_TASK = 100_000  # words and searches of one task, some 100 MB
+SEARCHES_AT_ONCE = 8192
+WORDS_REMEMBERED = 500_000
 _RUN = re.compile(rb"[a-z\xc0-\xff]+")
 
 
@@ -61,10 +61,11 @@ class SuffixRanks:
         """Intervals after one more symbol; empty ones have equal ends."""
         return np.searchsorted(self.places, symbol * self.size + low), np.searchsorted(self.places, symbol * self.size + high)
 
-    def one_error(self, flat: np.ndarray, begins: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def one_error(self, flat: np.ndarray, begins: np.ndarray, exact: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (search, word) that agree in the first ``exact`` symbols and differ by one edit after them.
 
         Searches lie in ``flat`` from ``begins`` up to their next 0; symbols above the index's own match nothing.
+        ``longer`` is what the edit adds to a search's length: 1, 0 (a replaced symbol) or -1.
         """
         who, at = np.arange(len(begins)), begins.copy()
         low, high = np.full(len(who), self.everything[0]), np.full(len(who), self.everything[1])
@@ -85,16 +86,20 @@ class SuffixRanks:
             done, going = last & (low < high), ~last & (low < high)
             found.append((who[done], self.word[low[done]]))
             wrong = [[who[going], at[going] + 1, low[going], high[going]]]
-            # the error: another symbol, one more symbol, or one symbol left out
-            who, at, low, high = right
-            inside = flat[at] > 0
-            a, b = self.read(np.repeat(low, len(every)), np.repeat(high, len(every)), np.tile(every, len(low)))
+            # the error: one symbol left out, or any other one read
+            order = np.argsort(right[2])  # ascending keys are found much faster
+            who, at, low, high = (x[order] for x in right)
+            inside, change = flat[at] > 0, longer[who]
+            out = inside & (change < 0)
+            wrong.append([who[out], at[out] + 1, low[out], high[out]])
+            new = np.flatnonzero((change > 0) | inside & (change == 0))
+            a, b = self.read(np.tile(low[new], len(every)), np.tile(high[new], len(every)), np.repeat(every, len(new)))
             some = np.flatnonzero(a < b)
-            which, symbol = np.divmod(some, len(every))
-            wrong.append([who[which], at[which], a[some], b[some]])
-            other = inside[which] & (flat[at[which]] != symbol + 1)
-            wrong.append([who[which][other], at[which][other] + 1, a[some][other], b[some][other]])
-            wrong.append([who[inside], at[inside] + 1, low[inside], high[inside]])
+            symbol, which = np.divmod(some, max(1, len(new)))
+            which = new[which]
+            fits = (change[which] > 0) | (flat[at[which]] != symbol + 1)
+            some, which = some[fits], which[fits]
+            wrong.append([who[which], at[which] + (change[which] == 0), a[some], b[some]])
             wrong = [np.concatenate(x) for x in zip(*wrong)]
             low, high = self.read(low, high, flat[at].astype(np.int64))
             going = inside & (low < high)
@@ -108,10 +113,11 @@ def _flat(words: list[str]) -> np.ndarray:
     return np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def one_letter_apart(words: list[str], searches: list[str], from_end: bool) -> list[tuple[int, int]]:
+def one_letter_apart(words: list[str], searches: list[str], longer: np.ndarray, from_end: bool) -> list[tuple[int, int]]:
     """Pairs (search, word), as places in the lists, of words that differ by one edit in the second half of the search, or in the first.
 
-    ``from_end`` matches the second half exactly; pairs that also agree in the whole first half are then left to the other direction.
+    ``longer`` says for each search how many letters more its words have: 1, 0 or -1.  ``from_end`` matches the second
+    half exactly; pairs that also agree in the whole first half are then left to the other direction.
     """
     turned = (lambda w: w[::-1]) if from_end else (lambda w: w)
     letters, flat = np.unique(np.append(_flat([turned(w) for w in words]), 0), return_inverse=True)
@@ -123,7 +129,7 @@ def one_letter_apart(words: list[str], searches: list[str], from_end: bool) -> l
         symbols = np.where(letters[place] == codes, place, len(letters))
         sizes = np.fromiter(map(len, part), np.int64, len(part))
         begins = np.cumsum(sizes + 1) - sizes - 1
-        search, word = index.one_error(symbols, begins, (sizes + 1) // 2 if from_end else sizes // 2)
+        search, word = index.one_error(symbols, begins, (sizes + 1) // 2 if from_end else sizes // 2, longer[start:start + SEARCHES_AT_ONCE])
         pairs += [(start + s, w) for s, w in zip(search.tolist(), word.tolist())
                   if not from_end or not words[w].startswith(part[s][:len(part[s]) // 2])]
     return pairs
@@ -137,7 +143,7 @@ def near_words(words: DataFrame) -> DataFrame:
     half = lambda size: F.floor((size - 1) / 2).cast("int")
     length = F.length("word")
     rows = words.select("word", "n", F.explode(F.array(*[
-        F.struct(F.lit(end).alias("from_end"), F.lit(step == 0).alias("member"), F.xxhash64(
+        F.struct(F.lit(end).alias("from_end"), F.lit(step).alias("longer"), F.xxhash64(
             F.lit(end), length + step, F.right("word", half(length + step)) if end else F.left("word", half(length + step))).alias("place"))
         for end in (False, True) for step in (-1, 0, 1)])).alias("r")).select("word", "n", "r.*")
 
@@ -145,11 +151,11 @@ def near_words(words: DataFrame) -> DataFrame:
         table = pa.Table.from_batches(batches)
         for end in (False, True) if table.num_rows else ():
             mine = table.filter(pa.compute.equal(table.column("from_end"), end))
-            members = mine.filter(mine.column("member"))
+            members = mine.filter(pa.compute.equal(mine.column("longer"), 0))
             if not members.num_rows:
                 continue
-            known, searches = members.column("word").to_pylist(), pa.compute.unique(mine.column("word")).to_pylist()
-            pairs = one_letter_apart(known, searches, end)
+            searches = mine.column("word").to_pylist()
+            pairs = one_letter_apart(members.column("word").to_pylist(), searches, mine.column("longer").to_numpy(), end)
             found = pa.array([w for _, w in pairs], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([searches[s] for s, _ in pairs], pa.string()), members.column("word").combine_chunks().take(found),
                                               members.column("n").combine_chunks().take(found)], ["word", "near", "near_n"])
