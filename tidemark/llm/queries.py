@@ -14,6 +14,7 @@ from tidemark.llm.ngram_join import ngram_components
 from tidemark.llm.outliers import quality_verdicts
 from tidemark.llm.pseudonyms import pseudonymised
 from tidemark.llm.repeats import repeat_digests
+from tidemark.llm.secret_spans import PATTERNS, learn_tagger, secret_spans
 from tidemark.llm.token_counts import default_model, token_counts
 from tidemark.llm.urls import judge_urls, page_links
 
@@ -91,3 +92,13 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of every vector of 64 components, among 40 that are refined five times."""
     return cluster_vectors(_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, scale=256, seed=2)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, a digest of the patterns' matches, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    matched = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return secret_spans(docs, learn_tagger(docs)).select(
+        "doc_id", *counts, F.sha2(joined(matched).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
