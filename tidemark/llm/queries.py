@@ -98,7 +98,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the patterns' matches, and all spans."""
     docs = _table(spark, tables_dir, "documents")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    matched = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return secret_spans(docs, learn_tagger(docs)).select(
-        "doc_id", *counts, F.sha2(joined(matched).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+        "doc_id", *counts, F.sha2(joined(of(*PATTERNS)).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
