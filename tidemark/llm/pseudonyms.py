@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Possessive repeats and anchored beginnings keep the search linear in long unbroken texts, and off the stack.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:sk|pk|ghp|gho|xoxb)[-_][A-Za-z0-9_-]{16,})(?![A-Za-z0-9])"
 DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+WORLD_PHONE = r"(?<![\w+])\+[1-9]\d{0,2}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}(?!\d)"
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 ID_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, DATE, IP, PHONE, ID_NUMBER, CARD))
+CARD = r"(?<!\d)\d(?:[ -]?\d){13,18}(?!\d)"
+ANY = "|".join((EMAIL, SECRET, DATE, IP, PHONE, WORLD_PHONE, ID_NUMBER, IBAN, CARD))
 FIRST_DAY, WEEKS, DAYS = "1900-01-01", 17, 4297  # 17 * 4297 days are exactly the years 1900 to 2099
 
 
@@ -60,10 +63,32 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(digits: Column, key: str) -> Column:
-    """Permute all but the check digit, which is set so that a valid number stays valid and an invalid one invalid."""
+    """Permute all but the check digit, which is set so that the number stays valid."""
     body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    return F.transform(F.array(body), lambda b: F.concat(
-        b, F.pmod(luhn_sum(digits) - luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))[0]
+    return F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))[0]
+
+
+def iban_rest(account: Column) -> Column:
+    """Remainder of an account number without spaces by 97, read with its first four characters last; 1 for a valid one."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(c.between("0", "9"), rest * 10 + c.try_cast("int")).otherwise(
+        rest * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Permute the digits after country and check digits, and set the check digits so that the number is valid."""
+    rest = F.substring(value, F.lit(5), F.length(value))
+    new = F.transform(F.array(_refilled(rest, permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "iban"))), lambda r: F.concat(
+        F.substring(value, 1, 2), F.lpad((98 - iban_rest(F.concat(F.substring(value, 1, 2), F.lit("00"), F.replace(r, F.lit(" "))))).cast("string"), 2, "0"), r))[0]
+    return F.when(rest.rlike(r"\d"), new).otherwise(value)
+
+
+def _valid(value: Column) -> Column:
+    """False for what only looks like a card or account number; true for all else."""
+    whole = lambda p: value.rlike(f"^(?:{p})$")
+    return (F.when(whole(SECRET) | whole(WORLD_PHONE) | whole(PHONE), True)
+            .when(whole(CARD), luhn_sum(F.regexp_replace(value, r"\D", "")) == 0)
+            .when(whole(IBAN), iban_rest(F.replace(value, F.lit(" "))) == 1).otherwise(True))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -88,26 +113,29 @@ def pseudonym(value: Column, key: str) -> Column:
     long_code = F.rpad(code, F.length(value), code)
     number = (F.when(whole(PHONE), F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10),
                                             permuted_digits(F.right(digits, F.lit(10)), key, "phone")))
+              .when(whole(WORLD_PHONE), F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.least(F.lit(8), F.length(digits) - 1)),
+                                                 permuted_digits(F.right(digits, F.least(F.lit(8), F.length(digits) - 1)), key, "phone")))
               .when(whole(ID_NUMBER), permuted_digits(digits, key, "id")).otherwise(_card(digits, key)))
     return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(code, 1, 12), F.lit("@example.com")))
             .when(whole(SECRET), F.when(value == F.upper(value), F.upper(long_code)).otherwise(long_code))
-            .when(whole(DATE), _date(value, key)).when(whole(IP), _ip(value, key)).otherwise(_refilled(value, number)))
+            .when(whole(DATE), _date(value, key)).when(whole(IP), _ip(value, key))
+            .when(whole(IBAN), _iban(value, key)).otherwise(_refilled(value, number)))
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """All columns of ``docs``, with personal data in text replaced, and n_replaced.
 
-    Found are e-mail addresses, keys and other secrets, dates, IPv4 addresses, telephone, identity
-    and card numbers.  The same value gets the same pseudonym everywhere under one ``key``.  E-mail
+    Found are e-mail addresses, keys and other secrets, dates, IPv4 addresses, telephone and identity numbers,
+    and card (14 to 19 digits) and bank account numbers (IBAN) whose check digits are right.  The same value gets the same pseudonym everywhere under one ``key``.  E-mail
     addresses and secrets, which are not numbers, get keyed hashes in their form.  The rest of a
     text is unchanged; a null text stays null with nothing replaced.  A column n_replaced of ``docs`` is replaced.
     """
     text = F.col("row.text")
     pieces = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(pieces, F.transform("found", lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    joined = F.array_join(F.zip_with(pieces, F.transform("found", lambda v: F.when(_valid(v), pseudonym(v, key)).otherwise(v)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.when(F.size("found") > 0, joined).otherwise(text)
     # most texts have no digit, no @ and no secret of letters only, and need no search for the rest
     found = F.when(F.col("text").rlike(f"[0-9@]|{SECRET}"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     return docs.select(F.struct("*").alias("row"), found.alias("found")).select(
         *[(changed if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_replaced"],
-        F.size("found").cast("long").alias("n_replaced"))
+        F.size(F.filter("found", _valid)).cast("long").alias("n_replaced"))

@@ -43,7 +43,9 @@ def _apart(spans: list[tuple[int, int]], known: list[tuple[int, int, str]]) -> l
 def learn_tagger(docs: DataFrame, examples: int = EXAMPLES) -> SecretTagger:
     """Train a tagger on windows of at most ``examples`` texts, chosen by a hash, with made-up secrets planted in them."""
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
+    share = min(1.0, 4 * examples / max(1, docs.count()))  # so that tasks need not send as many rows each
     rows = docs.where("text <> ''").select(F.xxhash64("doc_id", "text").alias("h"), F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW)).alias("part"))
+    rows = rows.where(F.pmod("h", F.lit(1 << 40)) <= share * (1 << 40))
     return train(planted([r.part for r in rows.orderBy("h", "part").limit(examples).collect()]))
 
 
