@@ -31,10 +31,16 @@ def typed_orders(orders: DataFrame) -> DataFrame:
 
     Rows without an id get a hash of all their values as id.
     """
-    latest = latest_poll(orders)
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in orders.columns])), 256)
-    return latest.select(
-        F.coalesce(F.col("id"), row_hash).alias("id"),
+    return _typed(latest_poll(orders).withColumn("id", F.coalesce("id", _row_hash(orders))))
+
+
+def _row_hash(orders: DataFrame) -> Column:
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in orders.columns])), 256)
+
+
+def _typed(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        "id",
         F.lit(None).cast("string").alias("decision_id"),
         F.coalesce(F.col("symbol"), F.lit("")).alias("ticker"),
         "side",
@@ -49,6 +55,18 @@ def typed_orders(orders: DataFrame) -> DataFrame:
         "fetched_at")
 
 
+def order_states(orders: DataFrame) -> DataFrame:
+    """Every state that polls found an order in, typed, with the time ``known_until`` which it was the newest one.
+
+    A state is known from its fetched_at; ``known_until`` is NULL for the last one.
+    """
+    cols = [c for c in orders.columns if c not in ("id", "fetched_at")]
+    polls = (orders.withColumn("id", F.coalesce("id", _row_hash(orders))).groupBy("id", "fetched_at")
+             .agg(F.max(F.struct(*cols)).alias("o")).select("id", "fetched_at", "o.*"))
+    until = polls.select("id", "fetched_at", F.lead("fetched_at").over(Window.partitionBy("id").orderBy("fetched_at")).alias("known_until"))
+    return _typed(polls).join(until, ["id", "fetched_at"])
+
+
 def normalize_orders(orders: DataFrame) -> DataFrame:
     """Trade rows from broker orders: one per id at its newest poll."""
     return typed_orders(orders).select(*ORDER_COLUMNS)

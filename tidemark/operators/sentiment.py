@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tidemark.functions.text import joined_text, keyword_score, phrase_hits
 
 TEXT_LIMIT = 512
+ALARM_LEVEL = -0.7  # scores strictly below it are alarming
 
 
 def scoring_text(headline: Column, summary: Column, limit: int | None = TEXT_LIMIT) -> Column:
@@ -104,6 +105,6 @@ def keyword_sentiment(news: DataFrame) -> DataFrame:
             .withColumn("score", keyword_score(F.col("hits"))))
 
 
-def alarming(scored: DataFrame, threshold: float = -0.7) -> DataFrame:
+def alarming(scored: DataFrame, threshold: float = ALARM_LEVEL) -> DataFrame:
     """Rows whose score is strictly below ``threshold``; a missing score counts as 0."""
     return scored.filter(F.coalesce(F.col("score"), F.lit(0.0)) < threshold)

@@ -101,6 +101,10 @@ TRADES = (
     "id STRING, decision_id STRING, ticker STRING, side STRING, order_type STRING, "
     "quantity DOUBLE, filled_price DOUBLE, submitted_at TIMESTAMP, filled_at TIMESTAMP"
 )
+SELL_ACTIONS = (
+    "ticker STRING, entry_time TIMESTAMP, action STRING, reason STRING, decided_at TIMESTAMP, "
+    "quantity DOUBLE, price DOUBLE"
+)
 
 
 def struct(ddl: str) -> StructType:
