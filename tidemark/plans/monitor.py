@@ -14,10 +14,12 @@ from tidemark.operators.asof import asof_latest
 from tidemark.operators.broker import (filled_orders, mid_quotes as quote_mids, normalize_orders as
                                        order_rows, position_state as state_rows, positions_at,
                                        stop_hits as stop_rows, typed_orders)
+from tidemark.functions.timestamps import to_double
+from tidemark.operators.correlation import correlated_groups as return_groups
 from tidemark.operators.sentiment import alarming, keyword_sentiment
 from tidemark.operators.verdicts import parse_exit_verdicts as exit_verdict_rows
 from tidemark.plans.common import Tables, end_of_day, resolve_as_of, resolve_at
-from tidemark.plans.nightly import build_news, build_price_bars
+from tidemark.plans.nightly import build_news, build_price_bars, valid_bars
 
 
 def normalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,3 +269,11 @@ def correlated_exposure(spark: SparkSession, tables_dir: str, at=None, sessions:
     return (pairs.join(va, "ticker_a").join(vb, "ticker_b")
             .select("ticker_a", "ticker_b", "corr", share.alias("combined_share"),
                     (share > limit).alias("over_limit")))
+
+
+def correlated_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every snapshot day, groups of holdings that move together and their share of position value."""
+    tables = Tables(spark, tables_dir)
+    newest = tables.broker_positions.groupBy(F.to_date("snapshot_at").alias("snapshot_date"), F.col("symbol").alias("ticker")).agg(
+        F.max(F.struct("snapshot_at", F.coalesce(to_double(F.col("market_value")), F.lit(0.0)).alias("value"))).alias("p"))
+    return return_groups(newest.select("snapshot_date", "ticker", F.col("p.value").alias("market_value")), valid_bars(tables.bar_landing))

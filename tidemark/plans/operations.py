@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import parse_timestamp, to_double
 from tidemark.operators.broker import normalize_orders
+from tidemark.operators.lots import first_in_first_out
 from tidemark.plans.common import Tables
 
 # Landed tables whose days show that their job ran, with the column that dates a row.
@@ -77,3 +79,14 @@ gaps AS (SELECT *, n - row_number() OVER (PARTITION BY source ORDER BY d) AS g F
          WHERE (source, d) NOT IN (SELECT source, d FROM dates WHERE d IS NOT NULL))
 SELECT source, min(d), max(d), count(*), max(d) = max(last) FROM gaps GROUP BY source, g
 """
+
+
+def realized_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold shares matched to their purchases first in first out, with profit, and what is still open."""
+    orders = Tables(spark, tables_dir).broker_orders
+    filled, cols = to_double(F.col("filled_qty")), ["symbol", "side", "filled_avg_price", "filled_at"]
+    newest = (orders.withColumn("quantity", filled).groupBy("client_order_id").agg(F.max(F.struct("fetched_at", "quantity", *cols)).alias("o"))
+              .select("client_order_id", "o.*").where("quantity > 0"))
+    return first_in_first_out(newest.select(
+        F.col("symbol").alias("ticker"), F.col("client_order_id").alias("order_id"), "side", "quantity",
+        to_double(F.col("filled_avg_price")).alias("price"), F.coalesce(parse_timestamp(F.col("filled_at")), F.col("fetched_at")).alias("filled_at")))
