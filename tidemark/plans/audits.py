@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.operators.features import latest_features, momentum
 from tidemark.operators.trades import closed_buys, open_buys
 from tidemark.plans.common import Tables, day, resolve_as_of
 from tidemark.plans.morning import context_cache_build
 from tidemark.plans.nightly import NEWS_INGEST_SQL, build_news, build_price_bars
 from tidemark.plans.reports import candidates_per_night
+from tidemark.tables.sinks import ensure_table, read_current
 
 KNOWN_EXIT_REASONS = ("STOP_LOSS_HIT", "LLM_EXIT")
 
@@ -216,10 +218,13 @@ def feature_gap(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return on_day.join(feats, ["ticker", "date"], "left_anti")
 
 
-def _nightly_features(spark: SparkSession, tables_dir: str, as_of, days: int):
-    """Feature rows each night of the window would have written: per ticker and session,
-    the warm bar of that night with its 5-session momentum."""
+def _nightly_features(spark: SparkSession, tables_dir: str, as_of, days: int, warehouse_dir: str | None = None):
+    """Feature rows of the window: those in the published table if a warehouse is given, else what each night would
+    have written (per ticker and session, the warm bar of that night with its 5-session momentum)."""
     tables = Tables(spark, tables_dir)
+    if warehouse_dir is not None:
+        written = ensure_table(spark, f"{warehouse_dir}/quant_features", schemas.QUANT_FEATURES)
+        return _window(written, F.col("date"), resolve_as_of(written, "date", as_of), days)
     as_of = resolve_as_of(tables.bar_landing, "date", as_of)
     w = Window.partitionBy("ticker").orderBy("date")
     warm = build_price_bars(tables.bar_landing).filter(
@@ -228,18 +233,18 @@ def _nightly_features(spark: SparkSession, tables_dir: str, as_of, days: int):
     return _window(rows, F.col("date"), as_of, days)
 
 
-def features_freshness(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+def features_freshness(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10, warehouse_dir: str | None = None) -> DataFrame:
     """Per feature date of the last ``days`` days: rows, tickers, rows without momentum."""
-    rows = _nightly_features(spark, tables_dir, as_of, days)
+    rows = _nightly_features(spark, tables_dir, as_of, days, warehouse_dir)
     return rows.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers"),
         F.sum(F.when(F.col("price_change_5d").isNull(), 1).otherwise(0)).cast("bigint")
         .alias("null_change"))
 
 
-def features_dupes(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
+def features_dupes(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10, warehouse_dir: str | None = None) -> DataFrame:
     """Feature (ticker, date) pairs written more than once (empty means pass)."""
-    rows = _nightly_features(spark, tables_dir, as_of, days)
+    rows = _nightly_features(spark, tables_dir, as_of, days, warehouse_dir)
     return (rows.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
@@ -249,9 +254,11 @@ def candidates_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int
     return candidates_per_night(spark, tables_dir, as_of, days)
 
 
-def context_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Rows and distinct tickers of the day's context table."""
-    ctx = context_cache_build(spark, tables_dir, as_of)
+def context_summary(spark: SparkSession, tables_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
+    """Rows and distinct tickers of the day's context table: the published one if a warehouse is given."""
+    ctx = read_current(spark, f"{warehouse_dir}/context_cache") if warehouse_dir is not None else None
+    if ctx is None:
+        ctx = context_cache_build(spark, tables_dir, as_of)
     return ctx.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("tickers"))
 
 

@@ -224,6 +224,11 @@ def run_decisions(tables: Tables, decisions: DataFrame, as_of=None,
     return resolve_decisions(tables, pending, held, portfolio_value or value or DEFAULT_VALUE).select(*DECISION_COLUMNS)
 
 
+def order_id(decision_id: Column, kind: Column) -> Column:
+    """Id of a decision's order record; ``kind`` is market or stop."""
+    return F.sha2(F.concat_ws("|", decision_id, kind), 256)
+
+
 def trade_rows(decisions: DataFrame) -> DataFrame:
     """Order records of executed decisions: a market order, plus a sell stop for BUYs
     with a stop price.  Ids are hashes of (decision id, order kind)."""
@@ -240,7 +245,7 @@ def trade_rows(decisions: DataFrame) -> DataFrame:
     orders = F.when(has_stop, F.array(market, stop)).otherwise(F.array(market))
     return (executed.select("id", "ticker", "decided_at", qty.alias("quantity"),
                             F.explode(orders).alias("o"))
-            .select(F.sha2(F.concat_ws("|", "id", "o.kind"), 256).alias("id"),
+            .select(order_id(F.col("id"), F.col("o.kind")).alias("id"),
                     F.col("id").alias("decision_id"), "ticker", "o.side", "o.order_type",
                     "quantity", F.lit(None).cast("double").alias("filled_price"),
                     F.col("decided_at").alias("submitted_at"),

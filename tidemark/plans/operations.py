@@ -40,13 +40,9 @@ def missing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("source", "first_session", "last_session", "sessions", (F.col("last_session") == F.col("last")).alias("ongoing")))
 
 
-def fill_quality(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
-    """Executed decisions with the market order that carried them out, its slippage and time to fill.
-
-    The order is the first one of the same ticker and side submitted within ``minutes`` of the
-    decision.  Slippage above 0 is worse than the price decided on.
-    """
-    tables = Tables(spark, tables_dir)
+def decision_orders(tables: Tables, minutes: int = 5) -> DataFrame:
+    """Executed decisions with the market order ``o`` that carried them out: the first one of the same ticker and side
+    submitted within ``minutes`` of the decision; NULL if there is none."""
     decisions = tables.decision_log.where("action_taken in ('BUY', 'SELL') and entry_price > 0").select(
         "id", "ticker", "action_taken", "entry_price", "decided_at", F.lower("action_taken").alias("side"))
     reach = F.expr(f"interval {minutes} minutes")
@@ -58,8 +54,13 @@ def fill_quality(spark: SparkSession, tables_dir: str, minutes: int = 5) -> Data
     within = F.col("o.submitted_at").between(F.col("decided_at"), F.col("decided_at") + reach)
     first = (decisions.withColumn("day", F.explode(days)).join(orders, ["ticker", "side", "day"]).where(within)
              .groupBy("id").agg(F.min("o").alias("o")))
+    return decisions.join(first, "id", "left")
+
+
+def fill_quality(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
+    """Executed decisions with their order's slippage and time to fill; slippage above 0 is worse than the price decided on."""
     slippage = F.try_divide(F.col("o.filled_price") - F.col("entry_price"), F.col("entry_price"))
-    return decisions.join(first, "id", "left").select(
+    return decision_orders(Tables(spark, tables_dir), minutes).select(
         "id", "ticker", "action_taken", "entry_price", F.col("o.status").alias("order_status"), F.col("o.filled_price").alias("filled_price"),
         F.when(F.col("action_taken") == "BUY", slippage).otherwise(-slippage).alias("slippage"),
         ((F.unix_micros("o.filled_at") - F.unix_micros("o.submitted_at")) / 1e6).alias("fill_seconds"))

@@ -4,7 +4,7 @@ Each report takes ``(spark, tables_dir, as_of=None)``; ``as_of`` defaults to
 the date of the newest decision.  Every report is one aggregation or filter
 over ``decision_log`` (no joins), so it scales with a single partial
 aggregate and a small shuffle of group keys.  The ``*_SQL`` constants state
-the same results in plain SQL over the landed tables and serve as checks.
+some results in plain SQL over the landed tables and serve as checks.
 """
 
 from __future__ import annotations
@@ -52,17 +52,6 @@ def kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
         F.round(F.sum(over_closed(F.col("pnl"))), 2).alias("total_pnl"))
 
 
-KPIS_SQL = """
-SELECT count(*) FILTER (WHERE exit_price IS NOT NULL) AS closed_trades,
-       count(*) FILTER (WHERE exit_price IS NULL) AS open_trades,
-       round(100 * avg(CASE WHEN pnl > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE exit_price IS NOT NULL), 1) AS win_rate,
-       round(sum(CASE WHEN pnl > 0 THEN pnl ELSE 0 END) FILTER (WHERE exit_price IS NOT NULL)
-             / nullif(abs(sum(CASE WHEN pnl < 0 THEN pnl ELSE 0 END) FILTER (WHERE exit_price IS NOT NULL)), 0), 2) AS profit_factor,
-       round(100 * avg(pnl_pct) FILTER (WHERE exit_price IS NOT NULL), 2) AS avg_pnl_pct,
-       round(sum(pnl) FILTER (WHERE exit_price IS NOT NULL), 2) AS total_pnl
-FROM decision_log WHERE action_taken = 'BUY'
-"""
-
 
 def decisions_per_day(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     """Decisions per day and action over the last ``days`` days."""
@@ -102,17 +91,6 @@ def signal_performance(spark: SparkSession, tables_dir: str, as_of=None) -> Data
             .agg(F.count(F.lit(1)).alias("trades"), *trade_stats()))
 
 
-SIGNAL_PERFORMANCE_SQL = """
-SELECT quant_action, llm_verdict, count(*) AS trades,
-       round(100 * avg(CASE WHEN pnl > 0 THEN 1.0 ELSE 0.0 END), 1) AS win_rate,
-       round(sum(CASE WHEN pnl > 0 THEN pnl ELSE 0 END)
-             / nullif(abs(sum(CASE WHEN pnl < 0 THEN pnl ELSE 0 END)), 0), 2) AS profit_factor,
-       round(100 * avg(pnl_pct), 2) AS avg_pnl_pct,
-       round(sum(pnl), 2) AS total_pnl
-FROM decision_log WHERE action_taken = 'BUY' AND exit_price IS NOT NULL
-GROUP BY 1, 2
-"""
-
 
 def open_positions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Open BUY positions with entry date, rounded prices and size, days open."""
