@@ -11,6 +11,7 @@ import pytest
 
 from tidemark import schemas
 from tidemark.streaming import landing
+from tidemark.streaming.ingest import dedup_news
 
 START = dt.datetime(2024, 6, 3, 22)
 
@@ -27,11 +28,11 @@ def landed_days(seed: int) -> list[list[tuple]]:
     return days
 
 
-def write_files(spark, days, folder):
-    os.makedirs(folder)
-    for i, rows in enumerate(days):
+def write_files(spark, days, folder, schema=schemas.BAR_LANDING, first=0):
+    os.makedirs(folder, exist_ok=True)
+    for i, rows in enumerate(days, first):
         part = f"{folder}-{i}"
-        spark.createDataFrame(rows, schemas.BAR_LANDING).coalesce(1).write.parquet(part)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
         name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
         os.link(f"{part}/{name}", f"{folder}/{i:03}.parquet")
         os.utime(f"{folder}/{i:03}.parquet", (1_000_000 + i, 1_000_000 + i))
@@ -74,3 +75,20 @@ def test_every_row_is_accounted_for_after_a_stop(spark, tmp_path, monkeypatch, f
     assert {(r.ticker, r.date): r.landed_at for r in clean} == last and len(clean) == len(last)
     rules = {tuple(r.rules) for r in landing.rejected_rows(spark, f"{tmp_path}/out", "bars").collect()}
     assert ("ticker_present",) in rules and ("positive_volume", "positive_close") in rules
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_news_repeats_are_dropped_until_they_are_forgotten(spark, tmp_path, files_per_batch):
+    article = lambda id, day, second, headline: (id, "A", START, headline, None, None, None, None, START + dt.timedelta(day, second))
+    days = [[article("a", 0, 9, "second copy"), article("a", 0, 5, "first"), article("b", 0, 1, "first"), article("b", 0, 1, None), (None, "A", *[None] * 6, START)],
+            [article("a", 1, 0, "late copy"), article("c", 1, 0, "first")],
+            [article("a", 20, 0, "later copy"), article("d", 20, 0, "first")]]
+    write_files(spark, days, f"{tmp_path}/files", schemas.NEWS_LANDING)
+    run = lambda: sorted((r.id, r.landed_at.day, r.headline or "") for r in dedup_news(
+        spark, f"{tmp_path}/files", f"{tmp_path}/news", f"{tmp_path}/checkpoint", files_per_batch=files_per_batch).collect())
+    once = [("a", 3, "first"), ("b", 3, ""), ("c", 4, "first"), ("d", 23, "first")]
+    assert run() == once
+    # a restart remembers what it has seen, for 30 days after the first arrival at least: ids are forgotten between batches
+    write_files(spark, [[article("a", 29, 0, "copy"), article("d", 29, 0, "copy")], [article("e", 40, 0, "first")], [article("a", 41, 0, "again"), article("d", 41, 0, "copy")]],
+                f"{tmp_path}/files", schemas.NEWS_LANDING, first=3)
+    assert [r for r in run() if r not in once] in ([("a", 14, "again"), ("e", 13, "first")], [("e", 13, "first")])
