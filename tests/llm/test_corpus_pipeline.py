@@ -20,7 +20,7 @@ def test_stages_take_effect(spark, tmp_path):
     texts |= {304: "short", 305: None, 306: "same words again " * 50}
     rows = [(i, t, "en", "src0" if i % 2 else "src1", len(t or "")) for i, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, " ".join(passage)), (2, vocabulary[0]), (3, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     docs, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), []
     columns = docs.columns

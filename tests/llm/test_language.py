@@ -30,3 +30,13 @@ def test_nothing_to_learn_from(spark):
     assert model.families == {} and predict_language(empty, model).collect() == []
     rows = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert [tuple(r) for r in predict_language(rows, LanguageModel({}, {})).collect()] == [(1, "und", 0.0)]
+
+
+def test_a_language_with_one_much_copied_text_is_learned(spark):
+    german = [("der zug fährt heute nicht und die schule bleibt geschlossen " + str(i), "de") for i in range(40)]
+    english = [("the train does not run today and the school stays closed " + str(i), "en") for i in range(40)]
+    rows = spark.createDataFrame(german[:1] * 20_000 + german + english, "text string, lang string")
+    model = train(rows, rows_per_language=50)
+    assert model.families == {"germanic": ["de", "en"]}
+    asked = spark.createDataFrame([(1, "heute bleibt die schule geschlossen"), (2, "today the school stays closed")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_language(asked, model).collect()} == {1: "de", 2: "en"}

@@ -28,6 +28,10 @@ PAGES = {
     15: ("http://j.org", f"<body><main><h1>Title</h1><div class='body'><p>{LONG}</div></main><div>{LONG}</div>", f"Title\n{LONG.strip()}"),
     16: ("http://k.org", "<article><pre><code>x = 1 <span class='hljs-comment'># one</span> <span class='token comment'># more</span></code></pre><div class='comment'>Nice!</div></article>",
          "x = 1 # one # more"),
+    17: ("http://l.org", f"<body><form action='/'><input>{SIDE}<article>{STORY}</article><footer>&copy; us</footer></form></body>", WANT),
+    18: ("http://m.org", f"<body><form id='page'><div class='top'><form>Search the site <input></form></div><div class='text'>{'<p>' + LONG} {'<p>' + LONG * 2}</div></form>",
+         f"{LONG.strip()}\n{(LONG * 2).strip()}"),
+    19: ("http://n.org", f"<body><article>{STORY}<form><p>Your address will not be shown to anybody else, ever.</p>Name <input></form></article>", WANT),
 }
 
 

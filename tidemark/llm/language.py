@@ -111,17 +111,17 @@ def train(labelled: DataFrame, families: dict[str, list[str]] | None = None, row
     """
     checkpoint_dir(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # different texts, as copies share a hash and are drawn or left out together
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     share = F.lit(0.0)
     for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, rows_per_language / n)).otherwise(share)
+        share = F.when(F.col("lang") == lang, min(1.0, rows_per_language / max(1, n))).otherwise(share)
 
     @F.pandas_udf("array<float>")
     def frequencies(texts: pd.Series) -> pd.Series:
         return texts.map(gram_frequencies)
 
-    # copies share a hash, so a text with very many of them would come in full
-    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "text"])
+    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40)).dropDuplicates(["lang", "text"])
             .select("lang", frequencies("text").alias("f")).where(F.exists("f", lambda x: x > 0)).checkpoint())
     family_of = {code: name for name, codes in (families or FAMILIES).items() for code in codes}
     found: dict[str, list[str]] = {}

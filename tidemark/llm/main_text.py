@@ -28,7 +28,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that never hold article text.
-LEFT_OUT = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "iframe", "math", "menu", "nav", "noscript", "object",
+LEFT_OUT = {"aside", "button", "canvas", "dialog", "footer", "head", "header", "iframe", "math", "menu", "nav", "noscript", "object",
             "script", "select", "style", "svg", "template", "textarea", "title"}
 # Words in a class, id or role that mark menus, notices, adverts, side matter and readers' comments.  They count only on
 # blocks: inline tags use the same words for other things, such as comments in highlighted code.
@@ -36,7 +36,9 @@ SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "b
               "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
               "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 NO_SIDE = INLINE | {"html", "body", "article", "main"}
-CONTAINERS = {"article", "body", "div", "main", "section", "td"}
+CONTAINERS = {"article", "body", "div", "form", "main", "section", "td"}
+PAGE_PARTS = {"article", "main", "h1"}  # a form around one of these wraps the page, as some servers build it
+WRAPPED_TEXT = 1000  # characters of sentences that also show a form to be such a wrapper
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SENTENCE = 40  # characters; shorter blocks around the main container are labels and notices unless they are headings
 
@@ -53,6 +55,7 @@ class _Blocks(HTMLParser):
         self.parent: list[int] = [-1]
         self.blocks: list[tuple[int, str, int]] = []  # innermost container, text, characters in links
         self.headings: set[int] = set()  # numbers of the blocks that are headings
+        self.page_parts: list[int] = []  # containers that an article, main element or title is or lies in
         self.parts: list[str] = []
         self.linked = 0
 
@@ -86,6 +89,8 @@ class _Blocks(HTMLParser):
             self.tags.append(tag)
             self.parent.append(container)
             container = len(self.containers) - 1
+        if tag in PAGE_PARTS and not out:
+            self.page_parts.append(container)
         self.open.append((tag, path, out, container))
         self.open_tags[tag] += 1
 
@@ -108,11 +113,27 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+    def leave_out_forms(self) -> None:
+        """Drop the blocks of forms, but not of one that wraps the page."""
+        form: list[int] = []  # innermost form around each container, 0 for none
+        for k, (tag, parent) in enumerate(zip(self.tags, self.parent)):
+            form.append(k if tag == "form" else form[parent] if parent >= 0 else 0)
+        if not any(form):
+            return
+        wrapped = Counter({form[k]: WRAPPED_TEXT for k in self.page_parts})
+        for container, text, linked in self.blocks:
+            wrapped[form[container]] += len(text) - 2 * linked if len(text) >= SENTENCE else 0
+        stays = [k for k, (container, _, _) in enumerate(self.blocks) if not form[container] or wrapped[form[container]] >= WRAPPED_TEXT]
+        self.headings = {new for new, old in enumerate(stays) if old in self.headings}
+        self.blocks = [self.blocks[k] for k in stays]
+
+
 def _parsed(html: str) -> _Blocks:
     page = _Blocks()
     page.feed(html)
     HTMLParser.close(page)
     page.end_block()
+    page.leave_out_forms()
     return page
 
 

@@ -66,7 +66,7 @@ def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
     ``docs`` has doc_id, text, lang and source.  Documents that fail the base rules are not
     kept; of the others, those are not kept whose distance from their group has less than the
     probability ``rejected`` under a normal distribution.  Null languages and sources form
-    groups of their own.  Returns the statistics, base_failed, distance (null where the base
+    groups of their own; repeated rows and null ids are judged like any others.  Returns the statistics, base_failed, distance (null where the base
     rules fail) and kept.
     """
     checkpoint_dir(docs.sparkSession)
@@ -75,7 +75,8 @@ def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
     passed = stats.where("not base_failed")
     typical = passed.groupBy(*GROUP).agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("typical")).checkpoint()
     weight = F.col("n_words") + PRIOR_WORDS
-    vectors = passed.join(counted(typical), GROUP).select("doc_id", *GROUP, *[v.alias(k) for k, v in {
+    kept = [c for c in stats.columns if c not in GROUP]
+    vectors = passed.join(counted(typical), GROUP).select(*kept, *GROUP, *[v.alias(k) for k, v in {
         "length": (F.col("word_chars") + PRIOR_WORDS * F.col("typical")) / weight, "symbols": F.col("n_symbols") / weight,
         "lines": F.col("n_dup_lines") / weight, "repeats": F.col("n_repeat_words") / weight}.items()]).checkpoint()
 
@@ -89,9 +90,9 @@ def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
             *[F.avg(n).alias(f"mean_{n}") for n in names],
             *[F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1])]),
             _core_scale(len(names))).checkpoint()
-    distances = _distances(vectors, estimate).select("doc_id", "distance")
+    failed = stats.where("base_failed").select(*kept, F.lit(None).cast("double").alias("distance"))
     limit = _chi_square(len(names), 1 - rejected)
-    return stats.drop(*GROUP).join(distances, "doc_id", "left").withColumn(
+    return _distances(vectors, estimate).select(*kept, "distance").unionByName(failed).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
 
 
