@@ -18,8 +18,11 @@ from tidemark.llm.ngram_join import ngram_components
 from tidemark.llm.outliers import quality_verdicts
 from tidemark.llm.pseudonyms import pseudonymised
 from tidemark.llm.queries import MIX_DOMAINS, MIX_SHARE, MIX_WEIGHTS, pseudonym_key
+from tidemark.llm.words import words
 from tidemark.session import checkpoint_dir
 
+LEAST_ITEM_WORDS = 8
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose doc_id is not among the dropped ones."""
@@ -39,8 +42,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain passages of the benchmark."""
-    return _without(docs, benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that contain passages of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words, such as answers of one word, are in texts that never saw the benchmark.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(words(F.col("text"))) >= LEAST_ITEM_WORDS)
+    return _without(docs, benchmark_overlaps(docs, benchmark))
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
