@@ -250,7 +250,7 @@ def features_dupes(spark: SparkSession, tables_dir: str, as_of=None, days: int =
 
 
 def candidates_daily(spark: SparkSession, tables_dir: str, as_of=None, days: int = 10) -> DataFrame:
-    """Per screen night and tier over the last ``days`` days: candidate rows."""
+    """Per screen night and tier over the last ``days`` days: candidate rows and distinct tickers."""
     return candidates_per_night(spark, tables_dir, as_of, days)
 
 

@@ -182,4 +182,4 @@ def candidates_per_night(spark: SparkSession, tables_dir: str, as_of=None, days:
                .select("ticker", night.alias("night"), F.lit("tier3").alias("tier")).distinct())
     return (tier2.unionByName(spikes).unionByName(filings)
             .groupBy(F.col("night").alias("screen_date"), "tier")
-            .agg(F.count(F.lit(1)).alias("candidates")))
+            .agg(F.count(F.lit(1)).alias("candidates"), F.countDistinct("ticker").alias("tickers")))

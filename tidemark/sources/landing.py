@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 
 
+FEED_ENTRY = "id STRING, title STRING, updated STRING, category STRUCT<_term: STRING>, link STRUCT<_href: STRING>"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -49,12 +52,7 @@ def stream_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
 def read_filings(spark: SparkSession, path: str) -> DataFrame:
     """Current-event filings from Atom XML feed files: one row per ``entry`` with its
     id, title, updated time, category term and link address."""
-    entries = (spark.read.format("xml").option("rowTag", "entry")
+    entries = (spark.read.format("xml").schema(FEED_ENTRY).option("rowTag", "entry")
                .option("attributePrefix", "_").load(path))
-    link = F.col("link._href") if "link" in entries.columns else F.lit(None).cast("string")
-    category = F.col("category._term") if "category" in entries.columns else F.lit(None).cast("string")
-    return entries.select(F.col("id").cast("string").alias("entry_id"),
-                          F.col("title").cast("string").alias("title"),
-                          link.alias("link"),
-                          F.col("updated").cast("string").alias("updated"),
-                          category.alias("category"))
+    return entries.select(F.col("id").alias("entry_id"), "title", F.col("link._href").alias("link"), "updated",
+                          F.col("category._term").alias("category"))
