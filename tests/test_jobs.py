@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from tidemark import schemas
-from tidemark.plans import jobs
+from tidemark.plans import jobs, morning
 from tidemark.tables.sinks import read_current
 
 from table_checks import data_root
@@ -37,3 +37,9 @@ def test_jobs_publish_and_rerun_idempotently(spark):
     final = read_current(spark, f"{warehouse}/decisions", schemas.DECISION_LOG)
     assert final.filter("action_taken = 'PENDING' AND to_date(decided_at) = DATE'2024-12-31'").count() == 0
     assert final.count() == len(decisions)
+
+
+def test_context_reads_the_indicators_once(spark):
+    context = morning.context_cache_build(spark, os.path.join(data_root(), "odd"), "2024-12-12")
+    # the features were worked out before; no branch of the plan goes over the bar histories again
+    assert "InPandas" not in context._jdf.queryExecution().executedPlan().toString() and context.count() > 0

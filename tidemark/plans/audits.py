@@ -19,7 +19,7 @@ from tidemark.operators.features import latest_features, momentum
 from tidemark.operators.trades import closed_buys, open_buys
 from tidemark.plans.common import Tables, day, resolve_as_of
 from tidemark.plans.morning import context_cache_build
-from tidemark.plans.nightly import NEWS_INGEST_SQL, build_news, build_price_bars
+from tidemark.plans.nightly import NEWS_INGEST_SQL, build_news, build_price_bars, valid_bars
 from tidemark.plans.reports import candidates_per_night
 from tidemark.tables.sinks import ensure_table, read_current
 
@@ -211,10 +211,10 @@ def feature_gap(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Tickers with a bar on the latest bar date but no feature row dated that day."""
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables.bar_landing, "date", as_of)
-    bars = build_price_bars(tables.bar_landing).filter(F.col("date") <= day(as_of))
+    bars = valid_bars(tables.bar_landing).filter(F.col("date") <= day(as_of))
     latest_day = bars.agg(F.max("date").alias("date"))
     on_day = bars.join(latest_day, "date").select("ticker", "date")
-    feats = latest_features(bars, as_of).select("ticker", "date")
+    feats = latest_features(build_price_bars(tables.bar_landing), as_of).select("ticker", "date")
     return on_day.join(feats, ["ticker", "date"], "left_anti")
 
 

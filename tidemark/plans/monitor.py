@@ -19,7 +19,7 @@ from tidemark.operators.correlation import correlated_groups as return_groups
 from tidemark.operators.sentiment import alarming, keyword_sentiment
 from tidemark.operators.verdicts import parse_exit_verdicts as exit_verdict_rows
 from tidemark.plans.common import Tables, end_of_day, resolve_as_of, resolve_at
-from tidemark.plans.nightly import build_news, build_price_bars, valid_bars
+from tidemark.plans.nightly import build_news, valid_bars
 
 
 def normalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def correlated_exposure(spark: SparkSession, tables_dir: str, at=None, sessions:
     at = resolve_at(tables.broker_positions, "snapshot_at", at)
     held = positions_at(tables.broker_positions, at).select("ticker", "market_value")
     t = F.lit(at).cast("timestamp")
-    bars = build_price_bars(tables.bar_landing).filter(F.col("date").cast("timestamp") < t) \
+    bars = valid_bars(tables.bar_landing).filter(F.col("date").cast("timestamp") < t) \
         .join(held.select("ticker"), "ticker", "left_semi")
     w = Window.partitionBy("ticker").orderBy("date")
     rets = bars.withColumn("r", F.col("close") / F.lag("close").over(w) - 1)

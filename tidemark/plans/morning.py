@@ -10,21 +10,26 @@ from tidemark.operators.screens import ScreenParams, tier2_screen
 from tidemark.operators.signals import (SignalParams, merge_pending, pending_decisions,
                                         quant_signal)
 from tidemark.plans.common import Tables, resolve_as_of
-from tidemark.plans.nightly import build_news, build_price_bars, build_tier3
+from tidemark.plans.nightly import build_news, build_price_bars, build_tier3, valid_bars
+from tidemark.session import checkpoint_dir
 
 
 class Night:
-    """The nightly tables of one run date, each built lazily once."""
+    """The nightly tables of one run date.
+
+    The features feed both screens and the context: they are worked out once and kept in the shared checkpoint folder.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=None,
                  screen: ScreenParams = ScreenParams()):
         self.tables = Tables(spark, tables_dir)
         self.as_of = resolve_as_of(self.tables.bar_landing, "date", as_of)
         self.screen = screen
-        self.price_bars = build_price_bars(self.tables.bar_landing)
-        self.features = latest_features(self.price_bars, self.as_of)
+        self.valid_bars = valid_bars(self.tables.bar_landing)
+        checkpoint_dir(spark)
+        self.features = latest_features(build_price_bars(self.tables.bar_landing), self.as_of).checkpoint()
         self.tier2 = tier2_screen(self.features, self.as_of, screen)
-        self.tier3 = build_tier3(self.features, self.tier2, self.price_bars,
+        self.tier3 = build_tier3(self.features, self.tier2, self.valid_bars,
                                  self.tables.filing_feed, self.tables.company_directory,
                                  self.as_of, screen)
 

@@ -18,6 +18,7 @@ from tidemark.operators.screens import (ScreenParams, cik_ticker_map, filing_tri
                                         tier2_screen, volume_spikes)
 from tidemark.operators.sentiment import add_sentiment
 from tidemark.plans.common import Tables, resolve_as_of
+from tidemark.session import checkpoint_dir
 
 NEWS_COLUMNS = ["id", "ticker", "published_at", "headline", "summary", "full_text", "source",
                 "raw_json", "sentiment_score", "sentiment_label"]
@@ -221,10 +222,11 @@ def screen_tier3(spark: SparkSession, tables_dir: str, as_of=None,
     """Tier3 event candidates: volume spikes not screened as tier2, and 8-K filings."""
     tables = Tables(spark, tables_dir)
     as_of = resolve_as_of(tables.bar_landing, "date", as_of)
-    bars = build_price_bars(tables.bar_landing)
-    features = latest_features(bars, as_of)
+    checkpoint_dir(spark)
+    # both screens read the features, which take a pass over each ticker's history
+    features = latest_features(build_price_bars(tables.bar_landing), as_of).checkpoint()
     tier2 = tier2_screen(features, as_of, params)
-    return build_tier3(features, tier2, bars, tables.filing_feed, tables.company_directory,
+    return build_tier3(features, tier2, valid_bars(tables.bar_landing), tables.filing_feed, tables.company_directory,
                        as_of, params)
 
 
