@@ -57,9 +57,28 @@ def made_up_history(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
-def plain_runs(t: dict[str, list[dict]]) -> list[tuple]:
-    number = lambda x: float(x) if x and x.replace(".", "").isdigit() else None
+def number(text: str | None) -> float | None:
+    return float(text) if text and text.replace(".", "").isdigit() else None
+
+
+def plain_holdings(t: dict[str, list[dict]], run: dt.datetime):
+    """Ticker, position, stop price and entry time of everything held at a time."""
     when = lambda x: dt.datetime.strptime(x, "%Y-%m-%dT%H:%M:%SZ") if x else None
+    known = [p for p in t["broker_positions"] if p["snapshot_at"] <= run]
+    newest = max((p["snapshot_at"].date() for p in known), default=None)
+    held = {p["symbol"]: p for p in sorted(known, key=lambda p: p["snapshot_at"]) if p["snapshot_at"].date() == newest}
+    orders: dict = {}
+    for k, o in enumerate(sorted((o for o in t["broker_orders"] if o["fetched_at"] <= run), key=lambda o: o["fetched_at"])):
+        orders[o["id"] or f"row {k}"] = o
+    for ticker, position in held.items():
+        mine = [(i, o) for i, o in orders.items() if o["symbol"] == ticker]
+        stops = [(when(o["submitted_at"]), i, o) for i, o in mine if o["side"] == "sell" and o["status"] in ("new", "accepted")]
+        stop = number(max(stops, key=lambda s: s[:2])[2]["stop_price"]) if stops else None
+        entry = max((when(o["filled_at"]) for _, o in mine if o["side"] == "buy" and o["status"] == "filled"), default=None)
+        yield ticker, position, stop, entry
+
+
+def plain_runs(t: dict[str, list[dict]]) -> list[tuple]:
     rows, sold = [], set()
     days = [p["snapshot_at"].date() for p in t["broker_positions"]]
     runs = [DAY + k * 30 * MINUTE for k in range(7 * 48)]
@@ -67,17 +86,7 @@ def plain_runs(t: dict[str, list[dict]]) -> list[tuple]:
         session = next(c for c in t["market_calendar"] if c["cal_date"] == run.date())
         if not (session["is_open"] and session["open_at"] <= run <= session["close_at"] and min(days) <= run.date() <= max(days)):
             continue
-        known = [p for p in t["broker_positions"] if p["snapshot_at"] <= run]
-        newest = max((p["snapshot_at"].date() for p in known), default=None)
-        held = {p["symbol"]: p for p in sorted(known, key=lambda p: p["snapshot_at"]) if p["snapshot_at"].date() == newest}
-        orders: dict = {}
-        for k, o in enumerate(sorted((o for o in t["broker_orders"] if o["fetched_at"] <= run), key=lambda o: o["fetched_at"])):
-            orders[o["id"] or f"row {k}"] = o
-        for ticker, position in held.items():
-            mine = [(i, o) for i, o in orders.items() if o["symbol"] == ticker]
-            stops = [(when(o["submitted_at"]), i, o) for i, o in mine if o["side"] == "sell" and o["status"] in ("new", "accepted")]
-            stop = number(max(stops, key=lambda s: s[:2])[2]["stop_price"]) if stops else None
-            entry = max((when(o["filled_at"]) for _, o in mine if o["side"] == "buy" and o["status"] == "filled"), default=None)
+        for ticker, position, stop, entry in plain_holdings(t, run):
             if (ticker, entry) in sold:
                 continue
             price = number(position["current_price"]) or 0.0

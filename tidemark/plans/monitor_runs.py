@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import joined_text, keyword_score, phrase_hits
 from tidemark.functions.timestamps import to_double
 from tidemark.operators.asof import asof_latest
-from tidemark.operators.broker import mid_price, order_states
-from tidemark.operators.regimes import ruling_states
+from tidemark.operators.broker import mid_price
+from tidemark.operators.holdings import order_changes
 from tidemark.operators.sentiment import ALARM_LEVEL
 from tidemark.operators.verdicts import parse_exit_verdicts
 from tidemark.plans.common import Tables
@@ -83,11 +83,7 @@ def monitored(tables: Tables, first=None, last=None, sold: DataFrame | None = No
     held = positions_by_run(runs, tables.broker_positions)
     symbols = tables.broker_positions.select(F.col("symbol").alias("ticker")).distinct()
 
-    states = order_states(tables.broker_orders)
-    stops = states.where("status in ('new', 'accepted') and side = 'sell' and order_type = 'stop'")
-    buys = states.where("status = 'filled' and side = 'buy'")
-    for changes, name in ((ruling_states(stops, "ticker", "fetched_at", "known_until", ["submitted_at", "id", "stop_price"], "stop_price"), "stop_price"),
-                          (ruling_states(buys, "ticker", "fetched_at", "known_until", ["filled_at", "id"], F.unix_micros("filled_at")), "entry_time")):
+    for name, changes in order_changes(tables.broker_orders).items():
         held = asof_latest(held, changes.withColumnRenamed("value", name), ["ticker"], F.col("run_at"), F.col("since"), [name], right_order=[F.col("since")])
     held = held.withColumn("entry_time", F.timestamp_micros(F.col("entry_time").cast("long")))
 
