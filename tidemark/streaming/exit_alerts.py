@@ -103,7 +103,8 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     ticker.forget(state.getCurrentWatermarkMs() * 1000)
     state.update((ticker.saved(),))
     columns = [c.split()[0] for c in VERSIONS.split(", ")]
-    yield pd.DataFrame(versions, columns=columns).astype({c: "Int64" for c in ("requested_at", "alarming", "newest_alarming_at")})
+    if versions:
+        yield pd.DataFrame(versions, columns=columns).astype({c: "Int64" for c in ("requested_at", "alarming", "newest_alarming_at")})
 
 
 def exit_alerts(spark: SparkSession, news_dir: str, responses_dir: str, positions: DataFrame, orders: DataFrame, work_dir: str,
