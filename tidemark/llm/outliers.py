@@ -2,15 +2,18 @@
 
 Each language and source gets the mean and covariance of the three quarters of its documents
 that lie closest together (the minimum covariance determinant), so that junk does not shape
-the estimate.  A document is rejected when its Mahalanobis distance from there is too large.
+the estimate.  The search begins from several centres; each step takes the documents nearest to the estimate so far, which
+never raises the determinant, and the least one counts.  A document is rejected when its Mahalanobis distance from there is too large.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import mul
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.joins import counted
@@ -19,7 +22,9 @@ from tidemark.session import checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 CORE = 0.75  # share of a group that its estimate rests on
-STEPS = 3
+CENTRES = [0.5, 0.25, 0.75]  # quantiles of the statistics from which the search begins,
+MEMBERS = 7  # and so many of the documents themselves
+FIRST_STEPS = 2  # taken from every centre before the best one is followed to its end
 PRIOR_WORDS = 50  # a text's shares are drawn toward its group's as if it had so many more typical words
 # Spread that every statistic has at least: characters a word, and symbols, repeated lines and repeated words a word.
 LEAST_SPREAD = {"length": 0.3, "symbols": 0.06, "lines": 0.03, "repeats": 0.08}
@@ -80,24 +85,55 @@ def quality_verdicts(docs: DataFrame, rejected: float = 1e-3) -> DataFrame:
         "length": (F.col("word_chars") + PRIOR_WORDS * F.col("typical")) / weight, "symbols": F.col("n_symbols") / weight,
         "lines": F.col("n_dup_lines") / weight, "repeats": F.col("n_repeat_words") / weight}.items()]).checkpoint()
 
-    names = list(LEAST_SPREAD)
-    start = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(n, 0.5).alias(f"mean_{n}") for n in names])
-    estimate = _factored(start.withColumns({f"cov_{i}_{j}": F.lit(0.0) for i in range(len(names)) for j in range(i + 1)}), 1.0).checkpoint()
-    for _ in range(STEPS):
-        near = _distances(vectors, estimate)
-        core = near.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("core")).checkpoint()
-        estimate = _factored(near.join(counted(core), GROUP).where("distance <= core").groupBy(*GROUP).agg(
-            *[F.avg(n).alias(f"mean_{n}") for n in names],
-            *[F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1])]),
-            _core_scale(len(names))).checkpoint()
+    estimate = closest_estimate(vectors)
     failed = stats.where("base_failed").select(*kept, F.lit(None).cast("double").alias("distance"))
-    limit = _chi_square(len(names), 1 - rejected)
+    limit = _chi_square(len(LEAST_SPREAD), 1 - rejected)
     return _distances(vectors, estimate).select(*kept, "distance").unionByName(failed).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
 
 
+def closest_estimate(vectors: DataFrame) -> DataFrame:
+    """Mean and factored covariance of each group's closest ``CORE`` share: the least determinant found from all centres.
+
+    ``vectors`` has the group's columns and the statistics of ``LEAST_SPREAD``.  Adds the column determinant.
+    """
+    names = list(LEAST_SPREAD)
+    quantiles = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(n, CENTRES).alias(n) for n in names])
+    # by hash, the same ones in every run; ranks are cut in each task before the shuffle
+    place = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.xxhash64(*names), *names))
+    members = vectors.select(*GROUP, place.alias("place"), *names).where(F.col("place") <= MEMBERS)
+    centres = quantiles.select(*GROUP, F.posexplode(F.arrays_zip(*names)).alias("centre", "at")).select(*GROUP, "centre", "at.*").unionByName(
+        members.withColumn("centre", F.col("place") + len(CENTRES)).drop("place")).select(
+        *GROUP, "centre", *[F.col(n).alias(f"mean_{n}") for n in names],
+        *[F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
+    estimate = _factored(centres, 1.0).checkpoint()
+    for _ in range(FIRST_STEPS):
+        estimate = _closer(vectors, estimate)
+    best = estimate.groupBy(*GROUP).agg(F.min_by(F.struct(*[c for c in estimate.columns if c not in GROUP]), F.struct("determinant", "centre")).alias("e"))
+    estimate = best.select(*GROUP, "e.*").checkpoint()
+    while True:
+        closer = _closer(vectors, estimate)
+        before = estimate.select(*GROUP, F.col("determinant").alias("before"))
+        # each step lowers a determinant by a hundredth or more, so the search ends
+        if closer.join(before, GROUP).where("determinant < 0.99 * before").isEmpty():
+            return estimate.drop("centre")
+        fell = closer.join(before, GROUP).where("determinant < before").drop("before")
+        estimate = fell.unionByName(estimate.join(fell.select(*GROUP), GROUP, "left_anti")).checkpoint()
+
+
+def _closer(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
+    """One step of the search: the estimate of those documents that are nearest to the estimate so far."""
+    names, search = list(LEAST_SPREAD), [*GROUP, "centre"]
+    near = _distances(vectors, estimate)
+    core = near.groupBy(*search).agg(F.percentile_approx("distance", CORE, 1000).alias("core")).checkpoint()
+    return _factored(near.join(counted(core), search).where("distance <= core").groupBy(*search).agg(
+        *[F.avg(n).alias(f"mean_{n}") for n in names],
+        *[F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1])]),
+        _core_scale(len(names))).checkpoint()
+
+
 def _factored(estimate: DataFrame, scale: float) -> DataFrame:
-    """Replace covariances by the entries of their Cholesky factor, after adding the least spread."""
+    """Replace covariances by the entries of their Cholesky factor, after adding the least spread, and their determinant."""
     names = list(LEAST_SPREAD)
     for i, a in enumerate(names):
         for j in range(i + 1):
@@ -105,11 +141,12 @@ def _factored(estimate: DataFrame, scale: float) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"f_{i}_{k}") * F.col(f"f_{j}_{k}")
             estimate = estimate.withColumn(f"f_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"f_{j}_{j}"))
-    return estimate.drop(*[c for c in estimate.columns if c.startswith("cov_")])
+    root = reduce(mul, [F.col(f"f_{i}_{i}") for i in range(len(names))])
+    return estimate.withColumn("determinant", root * root).drop(*[c for c in estimate.columns if c.startswith("cov_")])
 
 
 def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance of each vector from its group's mean."""
+    """Add the squared Mahalanobis distance of each vector from its group's mean, for each centre if there are several."""
     names, rows = list(LEAST_SPREAD), vectors.join(counted(estimate), GROUP)
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"mean_{a}")
@@ -117,7 +154,7 @@ def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
             rest = rest - F.col(f"f_{i}_{k}") * F.col(f"z_{k}")
         rows = rows.withColumn(f"z_{i}", rest / F.col(f"f_{i}_{i}"))
     total = sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(1, len(names))), F.col("z_0") * F.col("z_0"))
-    return rows.select(*vectors.columns, total.alias("distance"))
+    return rows.select(*vectors.columns, *[c for c in estimate.columns if c == "centre"], total.alias("distance"))
 
 
 def _chi_square(dims: int, share: float) -> float:
