@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import joined_text, word_set
 from tidemark.operators.sentiment import add_sentiment, alarming, keyword_sentiment
-from tidemark.operators.similarity import near_duplicate_groups, top_k_similar
+from tidemark.operators.similarity import near_duplicate_groups, nearest_sets, top_k_similar
 from tidemark.plans.nightly import build_news
 from tidemark.sources.landing import read_table
 
@@ -100,3 +101,16 @@ def test_near_duplicate_groups_against_all_pairs(spark):
     for gid in set(group.values()):
         members = [i for i, g in group.items() if g == gid]
         assert gid == min(members)
+
+
+def test_nearest_sets_across_blocks_equal_a_look_at_all_pairs(spark):
+    draw = random.Random(4)
+    sets = {f"s{i:02d}": (draw.choice("AB"), f"{draw.random()}", draw.sample("abcdefghijkl", draw.randint(1, 6))) for i in range(60)}
+    want = []
+    for one, (ticker, _, words) in sets.items():
+        others = [(-_jaccard(set(words), set(w)), first, o) for o, (t, first, w) in sets.items() if t == ticker and o != one]
+        want += [(one, o, -s) for s, _, o in sorted(others)[:3] if -s >= 0.3]
+    rows = spark.createDataFrame([(t, i, f, w) for i, (t, f, w) in sets.items()], "ticker STRING, set_id STRING, first STRING, words ARRAY<STRING>")
+    assert sorted(map(tuple, nearest_sets(rows, ["ticker"], 3, 0.3).collect())) == sorted(want)
+    found = nearest_sets(rows, ["ticker"], 3, 0.3, block=10).collect()
+    assert len(found) < 60 * 3 * 4 and set(want) <= set(map(tuple, found))
