@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import joined_text, word_set
 from tidemark.operators.sentiment import add_sentiment, alarming, keyword_sentiment
-from tidemark.operators.similarity import near_duplicate_groups, nearest_sets, top_k_similar
+from tidemark.operators.similarity import linked_sets, near_duplicate_groups, nearest_sets, top_k_similar
 from tidemark.plans.nightly import build_news
 from tidemark.sources.landing import read_table
 
@@ -103,6 +103,19 @@ def test_near_duplicate_groups_against_all_pairs(spark):
         assert gid == min(members)
 
 
+def test_near_copies_are_linked_without_all_their_pairs(spark):
+    # made-up words: two families of near copies, each with one word changed
+    texts = [[f"{family}{w}" for w in range(30) if w != i % 30] + [f"{family}-{i}"] for family in "xy" for i in range(300)]
+    sets = spark.createDataFrame([(f"{i:03d}", words) for i, words in enumerate(texts)], "set_id STRING, words ARRAY<STRING>")
+    links = [(int(r.a), int(r.b)) for r in linked_sets(sets, 0.8, rows=6, bands=25).collect()]
+    assert len(links) < 600 * 25
+    group = list(range(600))
+    for a, b in links:
+        assert _jaccard(set(texts[a]), set(texts[b])) >= 0.8
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group[:300])) == len(set(group[300:])) == 1 and len(set(group)) == 2
+
+
 def test_nearest_sets_across_blocks_equal_a_look_at_all_pairs(spark):
     draw = random.Random(4)
     sets = {f"s{i:02d}": (draw.choice("AB"), f"{draw.random()}", draw.sample("abcdefghijkl", draw.randint(1, 6))) for i in range(60)}
