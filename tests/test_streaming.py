@@ -6,8 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
-from tidemark.schemas import BROKER_ORDERS, BROKER_POSITIONS, FUNDAMENTALS_LANDING, QUOTE_TICKS
-from tidemark.streaming.ingest import dedup_fundamentals
+from tidemark.schemas import BROKER_ORDERS, BROKER_POSITIONS, FUNDAMENTALS_LANDING, NEWS_LANDING, QUOTE_TICKS
+from tidemark.streaming.ingest import dedup_fundamentals, dedup_news
 from tidemark.streaming.monitor import stop_alerts
 
 
@@ -78,6 +78,19 @@ def test_fundamentals_stream_keeps_first_arrival_across_batches(spark):
         assert got == [("AAA", "2024-01", None), ("AAA", "2024-04", 3.0), ("BBB", "2024-01", 2.0)]
 
 
+def test_news_ids_are_forgotten_after_the_lookback_even_if_repeated(spark):
+    # articles made up for the test
+    def row(name, day, headline, minute=0):
+        landed = dt.datetime(2024, 1, 1, 23, minute) + dt.timedelta(days=day)
+        return (name, "AAA", dt.datetime(2024, 1, 1), headline, None, None, "src", "{}", landed)
+
+    batches = [[row("x", 0, "second", 5), row("x", 0, "first"), row("z", 0, "only")], [row("x", 5, "repeat")],
+               [row("y", 50, "other")], [row("x", 60, "again")]]
+    root, files = _landing_dir(spark, batches, NEWS_LANDING)
+    out = dedup_news(spark, files, os.path.join(root, "out"), os.path.join(root, "ckpt"), files_per_batch=1)
+    assert sorted((r.id, r.headline) for r in out.collect()) == [("x", "again"), ("x", "first"), ("y", "other"), ("z", "only")]
+
+
 def test_incremental_indicators_equal_batch_recompute(spark):
     import random
 
