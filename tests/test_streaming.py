@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from tidemark.schemas import BROKER_ORDERS, BROKER_POSITIONS, FUNDAMENTALS_LANDING, NEWS_LANDING, QUOTE_TICKS
-from tidemark.streaming.ingest import dedup_fundamentals, dedup_news
+from tidemark.streaming.ingest import dedup_fundamentals, dedup_news, remembered_firsts
 from tidemark.streaming.monitor import stop_alerts
 
 
@@ -91,6 +91,20 @@ def test_news_ids_are_forgotten_after_the_lookback_even_if_repeated(spark):
     assert sorted((r.id, r.headline) for r in out.collect()) == [("x", "again"), ("x", "first"), ("y", "other"), ("z", "only")]
 
 
+def test_first_arrivals_with_reading_time_keep_few_states(spark):
+    # articles made up for the test
+    landed = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)]
+    root, files = _landing_dir(spark, [[(f"{day}-{i}", day) for i in range(300)] for day in landed], "id STRING, landed_at TIMESTAMP")
+    stream = spark.readStream.schema("id STRING, landed_at TIMESTAMP").option("maxFilesPerTrigger", 1).parquet(files)
+    firsts = remembered_firsts(stream.selectExpr("*", "0L AS settled"), "id", 30, read_until="settled")
+    query = (firsts.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "ckpt"))
+             .trigger(availableNow=True).start(os.path.join(root, "out")))
+    query.awaitTermination()
+    read = spark.read.parquet(os.path.join(root, "out")).groupBy("landed_at", "settled").count().collect()
+    assert sorted(map(tuple, read)) == [(landed[0], 0, 300), (landed[1], 1_704_067_200_000, 300)]
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 32
+
+
 def test_incremental_indicators_equal_batch_recompute(spark):
     import random
 
