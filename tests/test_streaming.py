@@ -177,6 +177,27 @@ def test_sentiment_windows_match_batch_for_closed_windows(spark):
     assert got == want
 
 
+def test_sentiment_windows_remember_ids_only_and_go_on_after_a_stop(spark):
+    from tidemark.streaming.windows import sentiment_windows
+
+    # articles made up for the test
+    base = dt.datetime(2024, 2, 1, 0, 20)
+    times = [base + dt.timedelta(hours=h) for h in (0, 1, 1, 30, 70, 71, 140, 200)]
+    batches = [[(f"n{i}", "AB"[i % 2], t, "lawsuit" if i % 3 else "steady", "", None, "src", "{}", t)] for i, t in enumerate(times)]
+    root, files = _landing_dir(spark, batches, NEWS_LANDING)
+    held = [os.path.join(root, f) for f in os.listdir(files) if f >= "0005"]
+    run = lambda name: sorted(map(tuple, sentiment_windows(spark, files, os.path.join(root, name), os.path.join(root, f"{name}-ckpt"), files_per_batch=1).collect()))
+    whole = run("whole")
+    for path in held:
+        os.rename(os.path.join(files, os.path.basename(path)), path)
+    part = run("parts")
+    for path in held:
+        os.rename(path, os.path.join(files, os.path.basename(path)))
+    assert 0 < len(part) < len(whole) and run("parts") == whole == run("parts")
+    assert len({w[:2] for w in whole}) == len(whole)
+    assert os.listdir(os.path.join(root, "whole-ckpt", "progress", "state")) == ["0"]  # no windows are kept between batches
+
+
 def test_latest_submitted_stop_wins_when_stops_overlap(spark):
     day = dt.datetime(2024, 3, 1)
     positions = spark.createDataFrame(
