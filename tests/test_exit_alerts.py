@@ -13,6 +13,7 @@ import pytest
 from test_landing_streams import write_files
 from test_monitor_runs import MINUTE, NEGATIVE, as_tables, made_up_history, plain_holdings
 from tidemark import schemas
+from tidemark.streaming import exit_alerts as module
 from tidemark.streaming.exit_alerts import VERSIONS, exit_alerts
 
 
@@ -75,3 +76,18 @@ def test_equals_a_plain_look_at_each_review(spark, tmp_path, seed, news_files, a
     told = versions.count()
     assert told == versions.select("ticker", "entry_time", "version").distinct().count()
     assert sorted(map(tuple, run().collect())) == expected and versions.count() == told  # nothing new, nothing told again
+
+
+def test_full_texts_are_not_carried_through_the_memory_of_ids(spark, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(stream, *_, **__):
+        raise Seen(*stream.columns)
+
+    tables = as_tables(spark, made_up_history(1))
+    monkeypatch.setattr(module, "remembered_firsts", look)
+    (tmp_path / "news").mkdir()
+    with pytest.raises(Seen) as seen:
+        exit_alerts(spark, f"{tmp_path}/news", f"{tmp_path}/responses", tables.broker_positions, tables.broker_orders, f"{tmp_path}/work")
+    assert {"headline", "summary"} <= set(seen.value.args) and not {"full_text", "source", "raw_json"} & set(seen.value.args)

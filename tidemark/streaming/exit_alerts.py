@@ -119,7 +119,8 @@ def exit_alerts(spark: SparkSession, news_dir: str, responses_dir: str, position
     spans = open_spans(positions, orders).withColumnRenamed("ticker", "symbol").checkpoint()  # else worked out again for every batch
 
     landed = quality.expect(stream_table(spark, news_dir, "news_landing", max_files_per_trigger=news_files), quality.NEWS_RULES)
-    firsts = remembered_firsts(landed.withColumn("settled", F.lit(0).cast("long")), "id", LANDING_DAYS, read_until="settled")
+    read = landed.select("id", "ticker", "published_at", "headline", "summary", "landed_at", F.lit(0).cast("long").alias("settled"))  # without full texts
+    firsts = remembered_firsts(read, "id", LANDING_DAYS, read_until="settled")
     score = keyword_score(phrase_hits(F.lower(joined_text(F.col("headline"), F.col("summary")))))
     articles = (firsts.where(F.col("landed_at") <= F.col("published_at") + F.expr(f"interval {LANDING_DAYS} days"))
                 .join(spans.select("symbol").distinct(), F.col("ticker") == F.col("symbol"), "left_semi")
