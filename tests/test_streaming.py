@@ -142,6 +142,39 @@ def test_incremental_indicators_equal_batch_recompute(spark):
             assert abs(getattr(s, c) - getattr(w, c)) < 1e-9, (t, c)
 
 
+def test_incremental_indicators_with_repeats_and_missing_values(spark):
+    from tidemark.schemas import BAR_LANDING
+    from tidemark.streaming.indicators import incremental_indicators
+
+    day, landed = (lambda n: dt.date(2024, 1, n)), (lambda n: dt.datetime(2024, 1, n, 23))
+
+    def bar(ticker, date, volume, at, close=10.0):
+        return (ticker, date, None, 11.0, 9.0, close, volume, at)
+
+    batches = [[bar("AAA", day(2), 300, None), bar("AAA", day(1), 900, landed(2)), bar("AAA", day(1), 100, landed(1)),
+                bar("AAA", None, 700, landed(1)), bar(None, day(1), 700, landed(1)), bar("BBB", None, 700, landed(1)),
+                bar("CCC", day(1), 100, landed(1)), bar("CCC", day(1), 100, landed(1))],
+               [bar("AAA", day(2), 900, landed(3)), bar("CCC", day(3), 100, landed(3), None), bar("CCC", day(4), None, landed(4)),
+                bar("DDD", day(3), 0, landed(3))]]
+    root, files = _landing_dir(spark, batches, BAR_LANDING)
+    out = incremental_indicators(spark, files, os.path.join(root, "out"), os.path.join(root, "ckpt"), files_per_batch=1)
+    # the first arrival of a date counts, and a bar without landing time comes last
+    assert sorted(map(tuple, out.collect())) == [("AAA", day(2), None, None, 0.0, 1.5), ("CCC", day(1), None, None, 0.0, 1.0)]
+
+
+def test_incremental_indicators_hand_over_only_what_they_use(spark, monkeypatch, tmp_path):
+    from tidemark.streaming import indicators
+
+    streams = []
+    monkeypatch.setattr(indicators, "run_to_completion", lambda stream, *_: streams.append(stream))
+    spark.createDataFrame([], indicators.OUTPUT_SCHEMA).write.parquet(f"{tmp_path}/out")
+    os.makedirs(f"{tmp_path}/files")
+    indicators.incremental_indicators(spark, f"{tmp_path}/files", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    handed = streams[0]._jdf.queryExecution().analyzed().children().head().schema().simpleString()
+    # turning times into pandas values takes longer than all other columns of a small group
+    assert "ticker:string" in handed and "timestamp" not in handed and "open" not in handed
+
+
 def test_sentiment_windows_match_batch_for_closed_windows(spark):
     from collections import defaultdict
 

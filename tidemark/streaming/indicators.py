st_incremental_indicators: fewer columns and plain values for each ticker's bars

Symptom: The stream spends most of its CPU time in Python, though each bar needs only a few sums.
Evidence: A batch has about 40 bars of a ticker, and for so few rows pandas costs more than the sums do: converting the landing times took longer than all other columns, then came sorting and named rows.
Fix: Only the columns in use leave Spark, with the landing time as a number, and the update goes over plain lists. Arrival order, state and formulas are as before; a new test has repeats, missing dates and missing times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2140 -> 1739 s, shuffle 0.43 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7507 -> 4604 s, shuffle 2.55 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.28 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2465 -> 2078 s, shuffle 0.43 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,7 +12,9 @@ late or repeated bar never rewrites state.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from tidemark.streaming.ingest import run_to_completion
 OUTPUT_SCHEMA = ("ticker STRING, date DATE, rsi_14 DOUBLE, macd DOUBLE, atr_14 DOUBLE, "
                  "vol_ratio_20d DOUBLE")
 STATE_SCHEMA = "last_date STRING, series STRING"
+BAR_COLUMNS = ["arrived", "date", "high", "low", "close", "volume"]
 NEW_SERIES = {"n": 0, "close": None, "up": [0.0, 0], "down": [0.0, 0], "fast": [None, 0], "slow": [None, 0],
               "first_ranges": [], "atr": [None, 0], "volumes": []}
 
@@ -42,9 +45,9 @@ def _smooth(average: list, x: float | None, alpha: float) -> None:
         average[:] = [(old * value + alpha * x) / (old + alpha), 0]
 
 
-def _step(series: dict, bar, p: IndicatorParams) -> dict:
-    """Advance one ticker's state by one bar and return the bar's indicator values."""
-    close, high, low, volume = (None if pd.isna(x) else float(x) for x in (bar.close, bar.high, bar.low, bar.volume))
+def _step(series: dict, high: float | None, low: float | None, close: float | None, volume: float | None,
+          p: IndicatorParams) -> tuple:
+    """Advance one ticker's state by one bar and return the bar's RSI, MACD, ATR and volume ratio."""
     prev, n = series["close"], series["n"]
     diff = close - prev if close is not None and prev is not None else 0.0
     _smooth(series["up"], max(diff, 0.0), 1.0 / p.rsi_window)
@@ -69,30 +72,32 @@ def _step(series: dict, bar, p: IndicatorParams) -> dict:
     mean = sum(known) / len(known) if known else None
     up, down, fast, slow = (series[k][0] for k in ("up", "down", "fast", "slow"))
     series.update(n=n + 1, close=close)
-    return {"rsi_14": None if n < p.rsi_window - 1 else 100.0 if down == 0 else 100.0 - 100.0 / (1.0 + up / down),
-            "macd": fast - slow if n >= p.macd_slow - 1 and fast is not None else None,
-            "atr_14": series["atr"][0] if n >= p.atr_window - 1 else 0.0,
-            "vol_ratio_20d": volume / mean if volume is not None and mean else None}
+    return (None if n < p.rsi_window - 1 else 100.0 if down == 0 else 100.0 - 100.0 / (1.0 + up / down),
+            fast - slow if n >= p.macd_slow - 1 and fast is not None else None,
+            series["atr"][0] if n >= p.atr_window - 1 else 0.0,
+            volume / mean if volume is not None and mean else None)
 
 
 def _updater(p: IndicatorParams):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last_date, series = state.get if state.exists else (None, json.dumps(NEW_SERIES))
         series = json.loads(series)
-        # arrival order: a bar older than what was already processed is ignored
-        bars = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "date"], kind="mergesort")
+        # a batch has few bars of a ticker, so plain lists cost less than operations on data frames
+        bars = [bar for batch in batches for bar in zip(*(batch[c].tolist() for c in BAR_COLUMNS))]
         rows = []
-        for bar in bars.itertuples(index=False):
-            if pd.isna(bar.date) or last_date is not None and str(bar.date) <= last_date:
+        # arrival order: a bar older than what was already processed is ignored
+        for _, date, *values in sorted(bars, key=itemgetter(0, 1)):
+            if last_date is not None and str(date) <= last_date:
                 continue
-            last_date = str(bar.date)
-            values = _step(series, bar, p)
+            last_date = str(date)
+            high, low, close, volume = (None if math.isnan(x) else x for x in values)
+            found = _step(series, high, low, close, volume, p)
             # an invalid bar counts in the series, as in the batch job, but is not written
-            if bar.close > 0 and bar.volume > 0:
-                rows.append({"ticker": key[0], "date": bar.date, **values})
+            if (close or 0) > 0 and (volume or 0) > 0:
+                rows.append((key[0], date, *found))
         state.update((last_date, json.dumps(series)))
-        yield pd.DataFrame(rows, columns=["ticker", "date", "rsi_14", "macd", "atr_14",
-                                          "vol_ratio_20d"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["ticker", "date", "rsi_14", "macd", "atr_14", "vol_ratio_20d"])
 
     return update
 
@@ -106,7 +111,10 @@ def incremental_indicators(spark: SparkSession, landing_dir: str, sink_dir: str,
     the returned frame keeps each ticker's newest date.
     """
     bars = stream_table(spark, landing_dir, "bar_landing", max_files_per_trigger=files_per_batch)
-    out = (bars.filter("ticker IS NOT NULL")
+    # times go over as numbers, which are cheaper to hand to Python; a missing one sorts last
+    arrived = F.coalesce(F.unix_micros("landed_at"), F.lit(2**63 - 1)).alias("arrived")
+    out = (bars.filter("ticker IS NOT NULL AND date IS NOT NULL")
+           .select("ticker", arrived, "date", "high", "low", "close", F.col("volume").cast("double"))
            .groupBy("ticker")
            .applyInPandasWithState(_updater(params), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                    GroupStateTimeout.NoTimeout))
