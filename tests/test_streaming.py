@@ -91,6 +91,34 @@ def test_news_ids_are_forgotten_after_the_lookback_even_if_repeated(spark):
     assert sorted((r.id, r.headline) for r in out.collect()) == [("x", "again"), ("x", "first"), ("y", "other"), ("z", "only")]
 
 
+def test_news_that_landed_together_keeps_the_least_copy(spark):
+    # articles made up for the test
+    landed = dt.datetime(2024, 1, 1, 23)
+    row = lambda name, ticker, headline, text, at=landed: (name, ticker, dt.datetime(2024, 1, 1), headline, text, text, "src", "{}", at)
+    batch = [row("x", "BBB", "a", None), row("x", "AAA", "c", "a"), row("x", "AAA", "b", "z"), row("x", "AAA", "b", "y"), row("y", "AAA", "a", "a"),
+             row("y", "AAA", None, "b"), row("z", "AAA", "a", "a", None), row("z", "BBB", "b", "b"), row(None, "AAA", "a", "a"), row("v", None, "a", "a")]
+    root, files = _landing_dir(spark, [batch], NEWS_LANDING)
+    out = dedup_news(spark, files, os.path.join(root, "out"), os.path.join(root, "ckpt"), os.path.join(root, "rejected"))
+    got = sorted((r.id, r.ticker, r.headline, r.landed_at) for r in out.collect())
+    assert got == [("x", "AAA", "b", landed), ("y", "AAA", None, landed), ("z", "AAA", "a", None)]
+    rejected = spark.read.parquet(os.path.join(root, "rejected")).collect()
+    assert sorted(r.rules for r in rejected) == [["id_present"], ["ticker_present"]]
+
+
+def test_news_stream_reads_texts_only_of_rejected_rows(spark, monkeypatch, tmp_path):
+    from tidemark.operators import quality
+    from tidemark.streaming import ingest
+
+    streams = []
+    monkeypatch.setattr(ingest, "run_to_completion", lambda stream, *_: streams.append(stream))
+    spark.createDataFrame([], NEWS_LANDING).write.parquet(f"{tmp_path}/news")
+    dedup_news(spark, f"{tmp_path}/news", f"{tmp_path}/news", f"{tmp_path}/ckpt")
+    handed = streams[0]._jdf.queryExecution().analyzed().children().head().schema().fieldNames()
+    assert set(handed) == {"id", "ticker", "published_at", "headline", "landed_at", "key_group"}
+    rejected = quality.quarantine(spark.read.schema(NEWS_LANDING).parquet(f"{tmp_path}/news"), quality.NEWS_RULES, "news")
+    assert "PushedFilters: [Or(IsNull(id),IsNull(ticker))]" in rejected._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_arrivals_with_reading_time_keep_few_states(spark):
     # articles made up for the test
     landed = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)]
