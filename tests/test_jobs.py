@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 
@@ -43,3 +44,13 @@ def test_context_reads_the_indicators_once(spark):
     context = morning.context_cache_build(spark, os.path.join(data_root(), "odd"), "2024-12-12")
     # the features were worked out before; no branch of the plan goes over the bar histories again
     assert "InPandas" not in context._jdf.queryExecution().executedPlan().toString() and context.count() > 0
+
+
+def test_published_rows_are_counted_while_they_are_written(spark, tmp_path, monkeypatch, caplog):
+    rows = spark.range(10).repartition(3)
+    monkeypatch.setattr(type(rows), "count", lambda _: 1 / 0)  # nothing is read back for the count
+    caplog.set_level(logging.INFO, "tidemark.jobs")
+    none = rows.filter("id > 10").groupBy("id").agg({"id": "max"}).toDF("id", "most")
+    for name, df in {"ten": rows, "joined": rows.join(rows.filter("id < 4"), "id"), "none": none, "empty": spark.createDataFrame([], "id INT")}.items():
+        jobs._publish(df, str(tmp_path), name)
+    assert caplog.messages == ["published ten: 10 rows", "published joined: 4 rows", "published none: 0 rows", "published empty: 0 rows"]
